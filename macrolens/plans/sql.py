@@ -555,3 +555,103 @@ t AS (SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS projects FROM
 r AS (SELECT *, CAST(rank() OVER (ORDER BY occurrences DESC) AS INTEGER) AS rank FROM t)
 SELECT * FROM r WHERE rank <= 20
 """)
+
+
+# --- documents ----------------------------------------------------------------
+
+_FIELDS = _PROJECT_COLS[:-1]
+_IS_OBJECT = "CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"
+_VALID = f"(payload IS NULL OR {_IS_OBJECT})"
+_FIELD_TEXT = ",\n  ".join(f"json_extract_string(payload, '$.{f}') AS {f}" for f in _FIELDS)
+
+LAND_PROJECT_DOCUMENTS_SQL = f"""
+SELECT doc_id, op, modified_at, _airbyte_extracted_at,
+  {_FIELD_TEXT}
+FROM project_documents WHERE {_VALID}
+"""
+
+INVALID_DOCUMENTS_SQL = f"""
+SELECT doc_id, op, modified_at, _airbyte_extracted_at, CAST(length(payload) AS INTEGER) AS payload_chars
+FROM project_documents WHERE payload IS NOT NULL AND NOT {_IS_OBJECT}
+"""
+
+_WINNERS = f"""
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY modified_at DESC, _airbyte_extracted_at DESC,
+                                 op DESC, payload DESC NULLS LAST) AS pos
+    FROM project_documents WHERE {_VALID}) WHERE pos = 1),
+upsert_projects AS (
+  SELECT doc_id, modified_at, _airbyte_extracted_at,
+    {_FIELD_TEXT}
+  FROM winners WHERE op <> 'delete')"""
+
+UPSERT_PROJECTS_SQL = f"WITH {_WINNERS.strip()}\nSELECT * FROM upsert_projects"
+
+_VERSIONS = f"""
+versions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id, modified_at ORDER BY _airbyte_extracted_at DESC,
+                                 op DESC, payload DESC NULLS LAST) AS pos
+    FROM project_documents WHERE {_VALID}) WHERE pos = 1),
+history AS (
+  SELECT doc_id, modified_at AS valid_from,
+    lead(modified_at) OVER (PARTITION BY doc_id ORDER BY modified_at) AS valid_to,
+    (lead(modified_at) OVER (PARTITION BY doc_id ORDER BY modified_at) IS NULL AND op <> 'delete') AS is_current,
+    op, json_extract_string(payload, '$.oper_num') AS oper_num,
+    json_extract_string(payload, '$.publc_sts_nm') AS publc_sts_nm,
+    json_extract_string(payload, '$.totl_cost_orig') AS totl_cost_orig
+  FROM versions)"""
+
+SNAPSHOT_PROJECT_STATUS_SQL = f"WITH {_VERSIONS.strip()}\nSELECT * FROM history"
+
+STATUS_TRANSITIONS_SQL = f"""WITH {_VERSIONS.strip()},
+p AS (SELECT doc_id, lag(op) OVER w AS prev_op, op, lag(publc_sts_nm) OVER w AS from_status,
+        publc_sts_nm AS to_status FROM history WINDOW w AS (PARTITION BY doc_id ORDER BY valid_from))
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT doc_id) AS documents
+FROM p WHERE prev_op IS NOT NULL AND prev_op <> 'delete' AND op <> 'delete'
+  AND from_status IS DISTINCT FROM to_status
+GROUP BY 1, 2
+"""
+
+LATE_DOCUMENT_VERSIONS_SQL = """
+WITH r AS (SELECT DISTINCT doc_id, modified_at, _airbyte_extracted_at FROM project_documents),
+x AS (SELECT a.*, (SELECT max(b.modified_at) FROM r b
+                   WHERE b.doc_id = a.doc_id AND b._airbyte_extracted_at < a._airbyte_extracted_at)
+                  AS newest_loaded_before FROM r a)
+SELECT * FROM x WHERE newest_loaded_before > modified_at
+"""
+
+
+def _coverage(field: str) -> str:
+    t = f"json_type(payload, '$.{field}')"
+    return (f"SELECT '{field}' AS field_name, count(*) AS documents, "
+            f"count(*) FILTER (WHERE {t} IS NULL OR {t} = 'NULL') AS null_or_missing, "
+            f"count(*) FILTER (WHERE {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS numeric, "
+            f"count(*) FILTER (WHERE {t} = 'VARCHAR') AS text, "
+            f"count(*) FILTER (WHERE {t} = 'VARCHAR' AND "
+            f"{trim_sp(f'json_extract_string(payload, {chr(39)}$.{field}{chr(39)})')} = '') AS blank "
+            f"FROM winners WHERE op <> 'delete'")
+
+
+DOCUMENT_FIELD_COVERAGE_SQL = (f"WITH {_WINNERS.strip()}\n"
+                               + "\nUNION ALL\n".join(_coverage(f) for f in _FIELDS))
+
+STG_CURRENT_PROJECTS_SQL = f"""WITH {_WINNERS.strip()},
+mapping AS (SELECT DISTINCT bid_code, iso3_code, country_name FROM country_crosswalk),
+p_src AS (
+  SELECT *, {norm('cntry_cd')} AS k FROM upsert_projects
+  WHERE {fix('totl_cost_orig')} IS NOT NULL AND cntry_cd IS NOT NULL
+    AND {norm('cntry_cd')} NOT IN ('NULL', 'NA', '', 'CNTRY_CD'))
+SELECT p.doc_id, p.oper_num AS project_id, p.oper_nm AS project_name,
+  CASE WHEN p.apprvl_dt LIKE '%/%' THEN split_part(p.apprvl_dt, '/', 3)
+       ELSE CAST(year({ts('p.apprvl_dt')}) AS VARCHAR) END AS approval_year,
+  {ts('p.apprvl_dt')} AS approval_date, {ts('p.sign_dt')} AS signature_date,
+  coalesce(m.iso3_code, p.k) AS country_code, coalesce(m.country_name, p.cntry_nm) AS country_name,
+  p.publc_sts_nm AS status, p.sector_nm AS sector, p.subsector_nm AS subsector,
+  p.opertyp_nm AS operation_type, {num('p.orig_apprvd_useq_amnt')} AS amount_approved_usd,
+  {fix('p.totl_cost_orig')} AS total_cost_usd, {num('p.loc_cntrprt')} AS local_counterpart_usd,
+  p.envmntl_clssfctn_cd AS environmental_category, p.sts_cd AS status_code,
+  p._airbyte_extracted_at AS loaded_at
+FROM p_src p LEFT JOIN mapping m ON p.k = {norm('m.bid_code')}
+"""

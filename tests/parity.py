@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 
@@ -13,6 +14,7 @@ RAW_TABLES = ["proyectos_bid", "cpi_indice", "desempleo", "country_crosswalk",
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with each raw table of ``source_dir`` as a view of its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
@@ -22,32 +24,42 @@ def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm_value(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+def _plain(v):
+    if isinstance(v, Decimal):
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "is_finite"):  # Decimal
-        return _norm_value(float(v), digits)
+    if isinstance(v, float) and v == 0:
+        return 0.0
     return v
 
 
-def normalize_rows(rows, digits: int = 10):
-    out = [tuple(_norm_value(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
 
 
-def diff_rows(spark_rows, duck_rows, digits: int = 10, limit: int = 5):
-    """Rows only on one side (as multisets), at most ``limit`` of each."""
-    from collections import Counter
-    a = Counter(normalize_rows(spark_rows, digits))
-    b = Counter(normalize_rows(duck_rows, digits))
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return only_a, only_b
+def compare(spark_rows, duck_rows, rel: float = 1e-9):
+    """Multiset equality with float tolerance.  Returns a list of problems."""
+    a = sorted((tuple(_plain(v) for v in r) for r in spark_rows), key=lambda r: [str(x) for x in r])
+    b = sorted((tuple(_plain(v) for v in r) for r in duck_rows), key=lambda r: [str(x) for x in r])
+    if len(a) != len(b):
+        return [f"row counts differ: spark {len(a)} vs sql {len(b)}"]
+    # Sort on the exact (non-float) columns first, then floats, so rows that
+    # differ only by rounding pair up.
+    def key(r):
+        return ([str(x) for x in r if not isinstance(x, float)],
+                [x for x in r if isinstance(x, float)])
+    a, b = sorted(a, key=key), sorted(b, key=key)
+    problems = []
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(_close(p, q, rel) for p, q in zip(x, y)):
+            problems.append(f"spark {x} != sql {y}")
+            if len(problems) >= 5:
+                break
+    return problems
