@@ -51,13 +51,18 @@ def any_code_lookup(mapping: DataFrame) -> DataFrame:
                     .otherwise(F.lit("iso3")).alias(MATCH_BY)))
 
 
-def resolve_country(df: DataFrame, key_col: str, lookup: DataFrame) -> DataFrame:
+def resolve_country(df: DataFrame, key_col: str, lookup: DataFrame,
+                    broadcast: bool | None = None) -> DataFrame:
     """Left-join ``df`` to a lookup on the already normalised ``key_col``.
 
     Adds the matched ISO3 code, name and match kind (NULL on a miss).  The
-    lookup is broadcast after a size check, so the large side never shuffles.
-    NULL keys never match.
+    lookup is broadcast when it is known to be small (``broadcast=True``) or,
+    when ``broadcast`` is None, after counting it; the large side then never
+    shuffles.  Otherwise both sides shuffle on the key.  NULL keys never match.
     """
-    small = broadcast_if_small(lookup)
+    if broadcast is None:
+        small = broadcast_if_small(lookup)
+    else:
+        small = F.broadcast(lookup) if broadcast else lookup
     return (df.join(small, F.col(key_col) == small[_ALIAS], "left")
             .drop(_ALIAS))

@@ -123,12 +123,14 @@ def project_rollup(projects: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == ACTIVE_STATUS).alias("active_projects")))
 
 
-def build_country_risk(rollup: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFrame:
+def build_country_risk(rollup: DataFrame, fact: DataFrame, dim: DataFrame,
+                       broadcast: bool | None = None) -> DataFrame:
     """Mapped fact rows with that year's project totals and the risk index.
 
     Inner join to the dimension drops unmapped countries; a left join on
     (country, year = approval year) adds the totals (NULL without projects).
-    Repeated fact rows stay repeated.
+    Repeated fact rows stay repeated.  ``broadcast`` says whether the
+    dimension may be shipped to every executor (None: count it).
     """
     financials = fact.select(normalize_key("country_code").alias("country_code"),
                              normalize_key("year").alias("year"),
@@ -136,7 +138,11 @@ def build_country_risk(rollup: DataFrame, fact: DataFrame, dim: DataFrame) -> Da
     countries = dim.select(normalize_key("country_code").alias("country_code"),
                            "country_name")
     totals = rollup.withColumnRenamed("approval_year", "year")
-    joined = (financials.join(broadcast_if_small(countries), "country_code", "inner")
+    if broadcast is None:
+        countries = broadcast_if_small(countries)
+    elif broadcast:
+        countries = F.broadcast(countries)
+    joined = (financials.join(countries, "country_code", "inner")
               .join(totals, ["country_code", "year"], "left"))
     return joined.select(
         "country_name", "country_code", "year", "unemployment_rate", "cpi_value",

@@ -1,54 +1,66 @@
 """Near-duplicate project names.
 
-Two names are near duplicates when their word sequences (lower-cased
-letters only) are equal, or become equal after removing at most one word
-from each.  That covers a word added, dropped, replaced or moved, the usual
-shape of a re-registered operation.
-
-Every name is expanded to its deletion neighbourhood: the hash of its full
-word sequence and, for names of at least ``min_words`` words, the hash of
-each sequence with one word removed.  Names sharing a key are near
-duplicates by definition, so no candidate needs verifying and no group is
-ever expanded into all of its pairs: each group only reports its two
-smallest project ids, and every project is linked to the smallest other
-project it shares a key with.  The work and output grow linearly with the
-projects, whatever the size of the largest group.
+Two names are near duplicates when their bags of words (lower-cased runs of
+letters) are equal, or become equal after removing at most one word from
+each: a word added, dropped, replaced or moved, the usual shape of a
+re-registered operation.
+
+Every name is expanded to its deletion neighbourhood: a fingerprint of its
+whole bag of words and, for names of at least ``min_words`` words, one
+fingerprint per word removed.  A bag's fingerprint is the word count and two
+sums of independent 40-bit word hashes, so removing a word is a subtraction
+and a name of n words costs O(n), however long it is.  Names sharing a
+fingerprint are near duplicates by definition, so no candidate needs
+verifying, and no group is ever expanded into all of its pairs: each group
+only reports its two smallest project ids, and every project is linked to
+the smallest other project it shares a fingerprint with.  Work and output
+grow linearly with the projects, whatever the size of the largest group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"\p{L}+"
+_HASH_BITS = 2 ** 40
+
+
+def _word_hash(w: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64(w, F.lit(seed)), F.lit(_HASH_BITS))
 
 
 def name_keys(projects: DataFrame, min_words: int = 4) -> DataFrame:
-    """(project_id, key, kind) for the full sequence and each one-word deletion."""
+    """(project_id, key) for the whole bag of words and each one-word removal."""
     words = F.transform(F.regexp_extract_all(F.col("project_name"), F.lit(WORD_PATTERN), 0),
                         lambda w: F.lower(w))
+    hashed = F.transform(words, lambda w: F.struct(_word_hash(w, 17).alias("a"),
+                                                   _word_hash(w, 31).alias("b")))
     named = (projects.where(F.col("project_name").isNotNull() & F.col("project_id").isNotNull())
-             .select("project_id", words.alias("_w"))
-             .where(F.size("_w") > 0)
-             .withColumn("_n", F.size("_w")))
-    deletions = F.when(
+             .select("project_id", hashed.alias("_h"))
+             .where(F.size("_h") > 0)
+             .select("project_id", "_h", F.size("_h").alias("_n"),
+                     F.aggregate("_h", F.lit(0).cast("bigint"), lambda acc, x: acc + x["a"]).alias("_a"),
+                     F.aggregate("_h", F.lit(0).cast("bigint"), lambda acc, x: acc + x["b"]).alias("_b")))
+    whole = F.struct(F.col("_n").alias("n"), F.col("_a").alias("a"), F.col("_b").alias("b"))
+    removals = F.when(
         F.col("_n") >= min_words,
-        F.transform(F.sequence(F.lit(1), F.col("_n")),
-                    lambda i: F.xxhash64(F.concat(F.slice("_w", 1, i - 1),
-                                                  F.slice("_w", i + 1, F.col("_n")))))
-    ).otherwise(F.array().cast("array<bigint>"))
-    keys = F.array_distinct(F.concat(F.array(F.xxhash64("_w")), deletions))
+        F.transform("_h", lambda x: F.struct((F.col("_n") - 1).alias("n"),
+                                             (F.col("_a") - x["a"]).alias("a"),
+                                             (F.col("_b") - x["b"]).alias("b"))))
+    keys = F.array_distinct(F.concat(F.array(whole), F.coalesce(removals, F.array().cast(
+        "array<struct<n:int,a:bigint,b:bigint>>"))))
     return named.select("project_id", F.explode(keys).alias("key"))
 
 
 def near_duplicate_pairs(projects: DataFrame, min_words: int = 4) -> DataFrame:
     """Each project with a near-duplicate name, linked to the smallest other
-    project id it shares a name key with; one row per such project."""
+    project id it shares a fingerprint with; one row per such project."""
     keys = name_keys(projects, min_words).distinct()
     first = keys.groupBy("key").agg(F.min("project_id").alias("_m1"))
     second = (keys.join(first, "key").where(F.col("project_id") != F.col("_m1"))
               .groupBy("key").agg(F.min("project_id").alias("_m2")))
-    groups = first.join(second, "key", "inner")  # keys shared by two or more projects
+    groups = first.join(second, "key", "inner")  # fingerprints shared by two or more projects
     linked = (keys.join(groups, "key")
               .select("project_id", F.when(F.col("project_id") == F.col("_m1"), F.col("_m2"))
                       .otherwise(F.col("_m1")).alias("duplicate_of")))
@@ -59,5 +71,4 @@ def near_duplicate_pairs(projects: DataFrame, min_words: int = 4) -> DataFrame:
                          F.col("country_code").alias("duplicate_country_code"))
     return (best.join(names, "project_id").join(other, "duplicate_of")
             .select("project_id", "project_name", "country_code", "duplicate_of",
-                    "duplicate_name", "duplicate_country_code",
-                    (F.lower("project_name") == F.lower("duplicate_name")).alias("same_words")))
+                    "duplicate_name", "duplicate_country_code"))

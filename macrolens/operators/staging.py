@@ -47,18 +47,21 @@ def project_keep_condition():
 
 
 def stage_projects(raw: DataFrame, mapping: DataFrame,
-                   carry: list[str] | None = None) -> DataFrame:
+                   carry: list[str] | None = None,
+                   broadcast: bool | None = None) -> DataFrame:
     """Clean and type raw project rows.
 
     Drops rows whose comma-repaired cost is not a number or whose country
     code is junk, resolves the country by bank code only (an ISO3 code keeps
     its raw name), and parses dates and amounts.  Only the total cost gets
     the comma repair; the approved amount and local counterpart do not.
-    Columns named in ``carry`` are passed through in front.
+    Columns named in ``carry`` are passed through in front; ``broadcast``
+    says whether the crosswalk is small enough to ship to every executor
+    (None: count it).
     """
     kept = raw.where(project_keep_condition()) \
         .withColumn(_KEY, normalize_key("cntry_cd"))
-    joined = resolve_country(kept, _KEY, bank_code_lookup(mapping))
+    joined = resolve_country(kept, _KEY, bank_code_lookup(mapping), broadcast)
     approval_date = parse_timestamp_safe("apprvl_dt")
     return joined.select(
         *(carry or []),
@@ -91,7 +94,7 @@ def cpi_keep_condition():
 
 
 def stage_cpi(raw: DataFrame, mapping: DataFrame, strict: bool = True,
-              carry: list[str] | None = None) -> DataFrame:
+              carry: list[str] | None = None, broadcast: bool | None = None) -> DataFrame:
     """Clean and type the raw CPI feed.
 
     Drops header rows, junk codes and unreadable values, resolves the country
@@ -102,7 +105,7 @@ def stage_cpi(raw: DataFrame, mapping: DataFrame, strict: bool = True,
     """
     carry = carry or []
     kept = raw.where(cpi_keep_condition()).withColumn(_KEY, normalize_key("iso"))
-    joined = resolve_country(kept, _KEY, any_code_lookup(mapping))
+    joined = resolve_country(kept, _KEY, any_code_lookup(mapping), broadcast)
     shaped = joined.select(
         *[F.col(c).alias(f"_carry_{c}") for c in carry],
         F.coalesce(F.col(MATCH_NAME), F.col("country_name")).alias("country_name"),
@@ -138,7 +141,8 @@ def unemployment_valid_condition():
 
 
 def stage_unemployment(raw: DataFrame, mapping: DataFrame,
-                       strict: bool = True, carry: list[str] | None = None) -> DataFrame:
+                       strict: bool = True, carry: list[str] | None = None,
+                       broadcast: bool | None = None) -> DataFrame:
     """Clean and type the raw unemployment feed.
 
     Resolves the country by ISO3 or bank code (a miss keeps the trimmed raw
@@ -150,7 +154,7 @@ def stage_unemployment(raw: DataFrame, mapping: DataFrame,
     carry = carry or []
     kept = raw.where(unemployment_keep_condition()) \
         .withColumn(_KEY, normalize_key("isoalpha3"))
-    joined = resolve_country(kept, _KEY, any_code_lookup(mapping))
+    joined = resolve_country(kept, _KEY, any_code_lookup(mapping), broadcast)
     shaped = joined.select(
         *[F.col(c).alias(f"_carry_{c}") for c in carry],
         F.coalesce(F.col(MATCH_NAME), trim_spaces("country")).alias("country_name"),

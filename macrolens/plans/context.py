@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macrolens.operators import marts, staging
 from macrolens.operators.countries import stg_country_mapping
+from macrolens.operators.joins import BROADCAST_MAX_ROWS
 from macrolens.sources.raw import read_raw
 
 # Reference date of the recent-years inflation mart in scheduled runs.
@@ -39,17 +40,27 @@ class Models:
     def mapping(self) -> DataFrame:
         return stg_country_mapping(self.raw("country_crosswalk"))
 
+    @cached_property
+    def small_lookup(self) -> bool:
+        """Whether the crosswalk (and the lookups derived from it, at most
+        twice its rows) may be broadcast; counted once per model graph."""
+        limit = BROADCAST_MAX_ROWS // 2
+        return self.mapping.limit(limit + 1).count() <= limit
+
     @cached_property
     def stg_projects(self) -> DataFrame:
-        return staging.stage_projects(self.raw("proyectos_bid"), self.mapping)
+        return staging.stage_projects(self.raw("proyectos_bid"), self.mapping,
+                                      broadcast=self.small_lookup)
 
     @cached_property
     def stg_cpi(self) -> DataFrame:
-        return staging.stage_cpi(self.raw("cpi_indice"), self.mapping, self.strict)
+        return staging.stage_cpi(self.raw("cpi_indice"), self.mapping, self.strict,
+                                 broadcast=self.small_lookup)
 
     @cached_property
     def stg_unemployment(self) -> DataFrame:
-        return staging.stage_unemployment(self.raw("desempleo"), self.mapping, self.strict)
+        return staging.stage_unemployment(self.raw("desempleo"), self.mapping, self.strict,
+                                          broadcast=self.small_lookup)
 
     @cached_property
     def dim(self) -> DataFrame:
@@ -65,7 +76,8 @@ class Models:
 
     @cached_property
     def risk(self) -> DataFrame:
-        return marts.build_country_risk(self.rollup, self.fact, self.dim)
+        return marts.build_country_risk(self.rollup, self.fact, self.dim,
+                                        broadcast=self.small_lookup)
 
     def inflation(self, as_of: str | None = DEFAULT_AS_OF, years: int = 10) -> DataFrame:
         return marts.build_annual_inflation(self.stg_cpi, as_of, years)

@@ -69,8 +69,10 @@ def indicator_period_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Period formats of the raw feeds and how many rows of each are staged."""
     m = Models(spark, source_dir)
     cpi, unemp = m.raw("cpi_indice"), m.raw("desempleo")
-    staged_cpi = staging.stage_cpi(cpi, m.mapping, m.strict, carry=["period"])
-    staged_unemp = staging.stage_unemployment(unemp, m.mapping, m.strict, carry=["period"])
+    staged_cpi = staging.stage_cpi(cpi, m.mapping, m.strict, carry=["period"],
+                                   broadcast=m.small_lookup)
+    staged_unemp = staging.stage_unemployment(unemp, m.mapping, m.strict, carry=["period"],
+                                              broadcast=m.small_lookup)
     return indicators.indicator_period_mix(cpi, unemp, staged_cpi, staged_unemp)
 
 
