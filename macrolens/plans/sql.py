@@ -158,7 +158,7 @@ PROJECT_ROLLUP_SQL = with_models("SELECT * FROM project_rollup")
 
 # --- data quality -------------------------------------------------------------
 
-AUDIT_SOURCES_SQL = """
+_AUDIT_ROWS = """
 SELECT 'proyectos_bid' AS table_name, 'oper_num' AS column_name, 'unique' AS rule,
        (SELECT count(*) FROM (SELECT oper_num FROM proyectos_bid WHERE oper_num IS NOT NULL
                               GROUP BY oper_num HAVING count(*) > 1)) AS failures
@@ -167,7 +167,7 @@ UNION ALL SELECT 'proyectos_bid', 'cntry_cd', 'not_null', count(*) FILTER (WHERE
 UNION ALL SELECT 'desempleo', 'country', 'not_null', count(*) FILTER (WHERE country IS NULL) FROM desempleo
 UNION ALL SELECT 'cpi_indice', 'country_name', 'not_null', count(*) FILTER (WHERE country_name IS NULL) FROM cpi_indice
 """
-AUDIT_SOURCES_SQL = f"SELECT *, failures = 0 AS passed FROM ({AUDIT_SOURCES_SQL})"
+AUDIT_SOURCES_SQL = f"SELECT *, failures = 0 AS passed FROM ({_AUDIT_ROWS})"
 
 
 def _type_check(table: str, column: str, kind: str) -> str:
