@@ -80,26 +80,36 @@ def build_annual_inflation(cpi: DataFrame, as_of: dt.date | str | None = None,
             .orderBy(F.col("country_code").asc(), F.col("year").desc()))
 
 
+# Stands in for a missing record date when ordering: NULL dates sort last.
+_LAST_DATE = dt.datetime(9999, 12, 31)
+
+
 def previous_cpi(cpi: DataFrame) -> DataFrame:
-    """Staged CPI rows with ``cpi_anterior``, the previous row's value."""
-    rows = cpi.select("country_name", "country_code", "year", "record_date",
-                      "cpi_value")
-    flagged = rows.withColumn("_nodate", F.col("record_date").isNull())
-    key = F.struct(F.col("_nodate"), F.col("record_date"), F.col("cpi_value"),
-                   F.col("country_name"))
+    """Staged CPI rows with ``cpi_anterior``, the previous row's value.
+
+    Equivalent to ``lag(cpi_value) over (partition by country_code order by
+    year, record_date nulls last, cpi_value, country_name)``, but no task
+    ever sorts a whole country: rows are ordered within (country, year), and
+    the first row of each year takes the last value of the country's
+    previous year from a per-year summary.  The summary is two map-side
+    combined aggregations (the last row of a year has the latest date and,
+    among those, the largest value), so it shuffles one row per country, year
+    and date rather than the rows themselves.
+    """
+    rows = cpi.select("country_name", "country_code", "year", "record_date", "cpi_value")
     inner = Window.partitionBy("country_code", "year").orderBy(
-        F.col("_nodate"), F.col("record_date"), F.col("cpi_value"),
-        F.col("country_name"))
-    ranked = (flagged.withColumn("_prev_in", F.lag("cpi_value").over(inner))
+        F.col("record_date").asc_nulls_last(), F.col("cpi_value"), F.col("country_name"))
+    ranked = (rows.withColumn("_prev_in", F.lag("cpi_value").over(inner))
               .withColumn("_pos", F.row_number().over(inner)))
-    last = (flagged.groupBy("country_code", "year")
-            .agg(F.max_by("cpi_value", key).alias("_last")))
+    date_key = F.coalesce(F.col("record_date"), F.lit(_LAST_DATE).cast("timestamp_ntz"))
+    per_date = (rows.groupBy("country_code", "year", date_key.alias("_d"))
+                .agg(F.max("cpi_value").alias("_v")))
+    last = per_date.groupBy("country_code", "year").agg(F.max_by("_v", "_d").alias("_last"))
     across = Window.partitionBy("country_code").orderBy("year")
     carried = last.select("country_code", "year",
                           F.lag("_last").over(across).alias("_prev_year"))
     return (ranked.join(carried, ["country_code", "year"], "left")
-            .select("country_name", "country_code", "year", "record_date",
-                    "cpi_value",
+            .select("country_name", "country_code", "year", "record_date", "cpi_value",
                     F.when(F.col("_pos") == 1, F.col("_prev_year"))
                     .otherwise(F.col("_prev_in")).alias("cpi_anterior")))
 
