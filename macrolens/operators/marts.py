@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolens.functions.metrics import (
     latest_load_time, percent_change, risk_index, surrogate_key)
 from macrolens.functions.text import normalize_key
+from macrolens.operators.filters import four_characters, recent_years
 from macrolens.operators.joins import broadcast_if_small
 
 # Status text of a project in execution; compared exactly (case, accent in
@@ -69,14 +70,12 @@ def build_annual_inflation(cpi: DataFrame, as_of: dt.date | str | None = None,
     defaults to today.  Sorted by country ascending, year descending.
     """
     with_prev = previous_cpi(cpi)
-    cutoff = (F.year(F.lit(as_of).cast("date")) if as_of is not None
-              else F.year(F.current_date())) - years
     out = with_prev.select(
         "country_name", "country_code", "year",
         F.col("cpi_value").alias("cpi_actual"),
         F.col("cpi_anterior"),
         percent_change("cpi_value", "cpi_anterior").alias("inflacion_anual_pct"))
-    return (out.where(F.col("year").try_cast("int") >= cutoff)
+    return (out.where(recent_years("year", as_of, years))
             .orderBy(F.col("country_code").asc(), F.col("year").desc()))
 
 
@@ -123,8 +122,7 @@ def project_rollup(projects: DataFrame) -> DataFrame:
     Partial aggregation runs before the shuffle, so a country with a third
     of all projects still sends one row per task.
     """
-    kept = projects.where(F.col("approval_year").isNotNull()
-                          & (F.length("approval_year") == 4))
+    kept = projects.where(four_characters("approval_year"))
     return (kept.groupBy(normalize_key("country_code").alias("country_code"),
                          normalize_key("approval_year").alias("approval_year"))
             .agg(F.count("project_id").alias("total_projects_bid"),

@@ -14,6 +14,8 @@ from macrolens.functions.dates import (
 from macrolens.functions.text import (
     normalize_key, parse_decimal_comma, parse_decimal_spaced, parse_double,
     trim_spaces)
+from macrolens.operators.filters import (
+    four_characters, is_numeric_text, not_sentinel, required, valid_observation)
 from macrolens.operators.countries import (
     MATCH_BY, MATCH_CODE, MATCH_NAME, any_code_lookup, bank_code_lookup,
     resolve_country)
@@ -41,9 +43,7 @@ _KEY = "_code_key"
 
 def project_keep_condition():
     """Keep rule of staged projects: a readable cost and a real country code."""
-    return (parse_decimal_comma("totl_cost_orig").isNotNull()
-            & F.col("cntry_cd").isNotNull()
-            & ~normalize_key("cntry_cd").isin(PROJECT_JUNK_CODES))
+    return is_numeric_text("totl_cost_orig") & not_sentinel("cntry_cd", PROJECT_JUNK_CODES)
 
 
 def stage_projects(raw: DataFrame, mapping: DataFrame,
@@ -87,9 +87,7 @@ def stage_projects(raw: DataFrame, mapping: DataFrame,
 
 def cpi_keep_condition():
     """Row filter of the CPI feed, applied before the lookup."""
-    return (parse_decimal_comma("value").isNotNull()
-            & F.col("iso").isNotNull()
-            & ~normalize_key("iso").isin(CPI_JUNK_CODES)
+    return (is_numeric_text("value") & not_sentinel("iso", CPI_JUNK_CODES)
             & ~normalize_key("country_name").isin(CPI_HEADER_NAMES))
 
 
@@ -114,7 +112,7 @@ def stage_cpi(raw: DataFrame, mapping: DataFrame, strict: bool = True,
         F.col("date").alias("_date"),
         parse_decimal_comma("value").alias("cpi_value"),
         F.col("_airbyte_extracted_at").alias("loaded_at"),
-    ).where(F.length("year") == 4)
+    ).where(four_characters("year"))
     # The date is read only on rows that survived the year filter, so a
     # strict parse fails the job only for rows that would be published.
     return shaped.select(
@@ -129,15 +127,12 @@ def unemployment_keep_condition():
 
     Code ``NA`` is a real economy here, so no placeholder list applies.
     """
-    return (F.col("isoalpha3").isNotNull() & F.col("country").isNotNull()
-            & (trim_spaces("isoalpha3") != ""))
+    return required(["isoalpha3", "country"], ["isoalpha3"])
 
 
 def unemployment_valid_condition():
     """Keep rule after shaping: an integer four-character year and a rate."""
-    return (F.col("year").try_cast("int").isNotNull()
-            & (F.length(trim_spaces("year")) == 4)
-            & F.col("unemployment_rate").isNotNull())
+    return valid_observation("year", "unemployment_rate")
 
 
 def stage_unemployment(raw: DataFrame, mapping: DataFrame,

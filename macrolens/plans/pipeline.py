@@ -36,7 +36,8 @@ def build_models(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
     before writing anything if a rule fails.  The mapping and project staging
     models are published as session views; the other six are written under a
     new release of ``out_root``, made current once all are written.  Returns
-    the published models by name.
+    the published models by name.  The raw rows each staging model drops
+    are written beside them as ``quarantine_<source>`` with their reason.
     """
     quality.quality_gate(quality.audit_sources({t: tables[t] for t in RAW_FEEDS}))
     release = sinks.new_release_id()
@@ -44,6 +45,10 @@ def build_models(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
     def write(df: DataFrame, name: str) -> DataFrame:
         return sinks.write_release_table(df, out_root, release, name)
 
+    # Raw rows staging drops, with their first failing reason, for review.
+    for feed in RAW_FEEDS:
+        write(quality.rejected_rows(tables, feed), f"quarantine_{feed}")
+
     mapping = sinks.materialize_view(stg_country_mapping(tables["country_crosswalk"]),
                                      "stg_country_mapping")
     projects = sinks.materialize_view(staging.stage_projects(tables["proyectos_bid"], mapping),
