@@ -53,3 +53,25 @@ def test_repartitioning_changes_nothing(spark, sf001):
         t: base.raw(t).repartition(7) for t in ["proyectos_bid", "cpi_indice", "desempleo"]})
     for a, b in [(base.risk, shuffled.risk), (base.inflation(), shuffled.inflation())]:
         assert not compare(a.collect(), b.collect())
+
+
+SPAN = st.lists(st.tuples(st.sampled_from(["d1", "d2"]),
+                          st.integers(min_value=0, max_value=400_000),
+                          st.sampled_from(["A", "B", None])), min_size=1, max_size=60,
+                unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(SPAN, st.booleans())
+def test_bucketed_neighbour_equals_plain_lag(spark, rows, descending):
+    from macrolens.operators.windows import previous_in_order
+    base = dt.datetime(2026, 1, 1)
+    data = [(k, base + dt.timedelta(seconds=17 * s), v) for k, s, v in rows]
+    df = spark.createDataFrame(data, "k string, t timestamp_ntz, v string")
+    got = previous_in_order(df, "k", "t", ["v", "t"], descending=descending)
+    order = F.col("t").desc() if descending else F.col("t").asc()
+    w = Window.partitionBy("k").orderBy(order)
+    want = df.select("k", "t", "v", F.lag("v").over(w).alias("_prev_v"),
+                     F.lag("t").over(w).alias("_prev_t"))
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == sorted(
+        map(tuple, want.collect()), key=str)
