@@ -191,6 +191,15 @@ def rejected_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def rejected_rows_listing(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every dropped raw row of the three feeds in one quarantine listing:
+    (source_table, reason, raw_row), the raw row as JSON text."""
+    parts = [rejected_rows(tables, t).select(
+        F.lit(t).alias("source_table"), "reason",
+        F.to_json(F.struct(*tables[t].columns)).alias("raw_row")) for t in REJECT_RULES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def rejected_rows_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Dropped raw rows per source and first failing reason."""
     parts = [rejected_rows(tables, t).groupBy(F.lit(t).alias("source_table"), "reason")

@@ -34,6 +34,11 @@ def rejected_rows_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.rejected_rows_summary(_tables(Models(spark, source_dir), RAW_FEEDS))
 
 
+def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarantine: every raw row staging drops, with its reason."""
+    return quality.rejected_rows_listing(_tables(Models(spark, source_dir), RAW_FEEDS))
+
+
 def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exactly repeated raw rows per source."""
     m = Models(spark, source_dir)

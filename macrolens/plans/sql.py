@@ -655,3 +655,7 @@ SELECT p.doc_id, p.oper_num AS project_id, p.oper_nm AS project_name,
   p._airbyte_extracted_at AS loaded_at
 FROM p_src p LEFT JOIN mapping m ON p.k = {norm('m.bid_code')}
 """
+
+REJECTED_ROW_REASONS_SQL = REJECTED_ROWS_SUMMARY_SQL.replace(
+    "SELECT source_table, reason, count(*) AS row_count FROM r WHERE reason IS NOT NULL GROUP BY 1, 2",
+    "SELECT source_table, reason FROM r WHERE reason IS NOT NULL")

@@ -111,3 +111,13 @@ def test_inflation_mart_is_sorted(spark, sf001):
     rows = models.mart_annual_inflation(spark, sf001).collect()
     keys = [(r["country_code"], r["year"]) for r in rows]
     assert keys == sorted(keys, key=lambda k: (k[0], [-ord(c) for c in k[1]]))
+
+
+def test_rejected_rows_listing_matches_summary(spark, sf001):
+    listing = reports.rejected_rows(spark, sf001)
+    counts = {(r[0], r[1]): r[2] for r in
+              listing.groupBy("source_table", "reason").count().collect()}
+    summary = {(r[0], r[1]): r[2] for r in reports.rejected_rows_summary(spark, sf001).collect()}
+    assert counts == summary
+    con = duck_connection(sf001)
+    assert listing.count() == len(con.execute(sql.REJECTED_ROW_REASONS_SQL).fetchall())
