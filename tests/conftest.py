@@ -13,15 +13,16 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(master="local[8]", app_name="macrolens-tests", conf={
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": scratch,
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(scratch)
+    # The shared checkpoint folder comes from the session; a local test
+    # session without one gets a fresh folder of its own.
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
