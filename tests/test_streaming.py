@@ -71,22 +71,25 @@ def test_upsert_stream_equals_batch_upsert(spark, sf001, folders):
     scratch, staging_dir, landing_dir = folders
     files = split_table(f"{sf001}/project_documents.parquet", staging_dir, 5)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    for batch in (files[3:], files[:3], []):  # later loads first, then the rest
+    for i, batch in enumerate((files[3:], files[:3], [])):  # later loads first, then the rest
         _arrive(batch, landing_dir)
         run_to_completion(upsert.start_upsert_stream(spark, landing_dir, out, ckpt,
                                                      max_files_per_trigger=2))
-    got = sinks.read_published(spark, out, upsert.CURRENT)
+        if i == 0:
+            upsert.compact(spark, out)  # fold what arrived so far into a base
+    got = upsert.read_current(spark, out)
     want = docs.upsert_projects(read_raw(spark, sf001, "project_documents"))
     assert _rows(got) == _rows(want)
 
 
 def test_upsert_batch_replay_is_harmless(spark, sf001, scratch):
     changes = read_raw(spark, sf001, "project_documents")
-    merge = upsert.merge_batch_into(f"{scratch}/out")
-    merge(changes, 0)
-    merge(changes, 0)  # replayed after a failure: skipped
-    merge(changes, 1)  # merged again under a new id: nothing changes
-    got = sinks.read_published(spark, f"{scratch}/out", upsert.CURRENT)
+    winners = docs.winning_versions(changes)
+    merge = upsert.append_winners_into(f"{scratch}/out")
+    merge(winners, 0)
+    merge(winners, 0)  # replayed after a failure: replaces its own output
+    merge(winners, 1)  # merged again under a new id: nothing changes
+    got = upsert.read_current(spark, f"{scratch}/out")
     assert _rows(got) == _rows(docs.upsert_projects(changes))
 
 
