@@ -45,40 +45,33 @@ def _indicator_side(df: DataFrame, value: str, loaded: str) -> DataFrame:
 def build_fact_indicators(unemployment: DataFrame, cpi: DataFrame) -> DataFrame:
     """Align staged unemployment and CPI on (country_code, year).
 
-    A full outer equi-join: one-sided rows are kept, and m unemployment rows
+    Full outer semantics: one-sided rows are kept, and m unemployment rows
     and n CPI rows of one key give m*n rows.  Nothing deduplicates; use
     :func:`macrolens.operators.quality.fact_key_fanout` to guard the join.
+
+    The full outer join is written as an inner join plus the two anti joins.
+    Spark cannot split a skewed key of a full outer join, but it can split
+    one of an inner or anti join, so a country-year holding a large share of
+    the rows is spread over several tasks.  The three joins read the same
+    two shuffles.
     """
     u = _indicator_side(unemployment, "unemployment_rate", "_u_loaded")
     c = _indicator_side(cpi, "cpi_value", "_c_loaded")
-    joined = u.join(c, ["country_code", "year"], "full")
+    keys = ["country_code", "year"]
+    both = u.join(c, keys, "inner")
+    only_u = (u.join(c, keys, "left_anti")
+              .withColumn("cpi_value", F.lit(None).cast("double"))
+              .withColumn("_c_loaded", F.lit(None).cast("timestamp_ntz")))
+    only_c = (c.join(u, keys, "left_anti")
+              .withColumn("unemployment_rate", F.lit(None).cast("double"))
+              .withColumn("_u_loaded", F.lit(None).cast("timestamp_ntz")))
+    joined = both.unionByName(only_u).unionByName(only_c)
     return joined.select(
         surrogate_key("country_code").alias("country_key"),
         "country_code", "year", "unemployment_rate", "cpi_value",
         latest_load_time("_u_loaded", "_c_loaded").alias("loaded_at"))
 
 
-def build_annual_inflation(cpi: DataFrame, as_of: dt.date | str | None = None,
-                           years: int = 10) -> DataFrame:
-    """Annual inflation per country from the staged CPI series.
-
-    ``cpi_anterior`` is the previous *row's* CPI within the country, rows
-    ordered by the year text, then record date (NULLs last), CPI value and
-    name.  The change is rounded to two places and NULL unless the previous
-    value is positive.  Only then are rows older than ``year(as_of) - years``
-    dropped, so the oldest kept year still has a predecessor.  ``as_of``
-    defaults to today.  Sorted by country ascending, year descending.
-    """
-    with_prev = previous_cpi(cpi)
-    out = with_prev.select(
-        "country_name", "country_code", "year",
-        F.col("cpi_value").alias("cpi_actual"),
-        F.col("cpi_anterior"),
-        percent_change("cpi_value", "cpi_anterior").alias("inflacion_anual_pct"))
-    return (out.where(recent_years("year", as_of, years))
-            .orderBy(F.col("country_code").asc(), F.col("year").desc()))
-
-
 # Stands in for a missing record date when ordering: NULL dates sort last.
 _LAST_DATE = dt.datetime(9999, 12, 31)
 
