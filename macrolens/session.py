@@ -30,6 +30,25 @@ def build_session(master: str | None = None, app_name: str = "macrolens",
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, total_cores: int,
+               partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a job reading ``input_bytes`` on ``total_cores``.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each (so a
+    task's data fits in executor memory with room to sort), with at least two
+    tasks per core; adaptive execution then merges small shuffle partitions
+    and splits skewed ones at run time.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    size = str(partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -84,3 +84,10 @@ def test_metrics(spark):
     got = [r[0] for r in df.select(metrics.risk_index("u", "c")).collect()]
     assert got == pytest.approx([0.0, 4.0, 0.6])
     assert one(spark, metrics.surrogate_key, "ARG") == "10c7e31bf64ba3add5cd9c21c9a964cc"
+
+
+def test_scale_conf_targets_partition_size():
+    from macrolens.session import scale_conf
+    conf = scale_conf(100 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_conf(10 * 1024 ** 2, 8)["spark.sql.shuffle.partitions"]) == 16
