@@ -54,8 +54,3 @@ def parse_decimal_comma(c: Column | str) -> Column:
 def parse_decimal_spaced(c: Column | str) -> Column:
     """As :func:`parse_decimal_comma`, after removing every ASCII space."""
     return parse_double(F.translate(_col(c).cast("string"), ", ", "."))
-
-
-def is_integer_text(c: Column | str) -> Column:
-    """True when the text reads as a 32-bit integer (spaces allowed)."""
-    return _col(c).cast("string").try_cast("int").isNotNull()

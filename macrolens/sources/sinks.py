@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 POINTER = "_current"
 
@@ -74,8 +73,3 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """All micro-batch folders of a table written with :func:`write_batch`."""
     return spark.read.parquet(root).drop("batch")
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """Row count as a one-row DataFrame (no action)."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -173,3 +173,17 @@ def test_header_row_fails_uniqueness(spark):
     rows = {r["rule"] + r["column_name"]: r["failures"] for r in
             quality.audit_sources(golden_tables(spark, projects=projects)).collect()}
     assert rows["uniqueoper_num"] == 1
+
+
+def test_single_rules_and_projection(spark):
+    from macrolens.operators.filters import project_rename_cast
+    from macrolens.sources.raw import scan_table
+    tables = golden_tables(spark)
+    nulls = quality.check_not_null(tables["cpi_indice"],
+                                   quality.Rule("cpi_indice", "country_name", "not_null"))
+    assert nulls.first()["failures"] == 0
+    typed = project_rename_cast(tables["cpi_indice"], [("value", "raw_value", None),
+                                                      ("period", "year", "int")])
+    assert typed.columns == ["raw_value", "year"]
+    tables["cpi_indice"].createOrReplaceTempView("cpi_raw_for_test")
+    assert scan_table(spark, "cpi_raw_for_test").count() == len(CPI)
