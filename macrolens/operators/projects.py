@@ -281,3 +281,36 @@ def country_year_panel(fact: DataFrame, dim: DataFrame, unemployment: DataFrame,
             .select("country_code", "year", "country_name", "unemployment_rate",
                     "cpi_value", inflation.alias("inflation_pct"), "total_projects_bid",
                     "total_investment_bid", "active_projects"))
+
+
+def country_profile(dim: DataFrame, latest: DataFrame, inflation: DataFrame,
+                    rollup: DataFrame) -> DataFrame:
+    """One row per crosswalk country: its latest CPI and unemployment year and
+    value, the inflation of the latest CPI year, and its whole project
+    portfolio.  Every input is reduced to one row per country before the
+    joins, which are therefore bounded by the country list."""
+    def latest_of(indicator, year, value):
+        return (latest.where(F.col("indicator") == indicator)
+                .select("country_code", F.col("latest_year").alias(year),
+                        F.col("value").alias(value)))
+    year = F.col("year").try_cast("int")
+    last_inflation = (inflation.where(year.isNotNull())
+                      .groupBy("country_code", year.alias("_y"))
+                      .agg(F.max("inflacion_anual_pct").alias("_pct"))
+                      .groupBy("country_code")
+                      .agg(F.max_by("_pct", "_y").alias("latest_inflation_pct")))
+    portfolio = rollup.groupBy("country_code").agg(
+        F.sum("total_projects_bid").cast("bigint").alias("projects"),
+        F.sum("active_projects").cast("bigint").alias("active_projects"),
+        F.sum("total_investment_bid").alias("total_investment"))
+    countries = dim.select(normalize_key("country_code").alias("country_code"), "country_name")
+    return (countries
+            .join(latest_of("cpi", "latest_cpi_year", "latest_cpi"), "country_code", "left")
+            .join(last_inflation, "country_code", "left")
+            .join(latest_of("unemployment", "latest_unemployment_year",
+                            "latest_unemployment_rate"), "country_code", "left")
+            .join(portfolio, "country_code", "left")
+            .select("country_code", "country_name", "latest_cpi_year", "latest_cpi",
+                    "latest_inflation_pct", "latest_unemployment_year",
+                    "latest_unemployment_rate", "projects", "active_projects",
+                    "total_investment"))

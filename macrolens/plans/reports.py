@@ -178,6 +178,14 @@ def country_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return projects.country_year_panel(m.fact, m.dim, m.stg_unemployment, m.stg_cpi, m.rollup)
 
 
+def country_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per crosswalk country: latest indicators, latest inflation, portfolio."""
+    m = Models(spark, source_dir)
+    latest = indicators.latest_indicator_values(m.stg_unemployment, m.stg_cpi)
+    inflation = indicators.annual_inflation_all_years(m.stg_cpi)
+    return projects.country_profile(m.dim, latest, inflation, m.rollup)
+
+
 # --- indicators ---------------------------------------------------------------
 
 def inflation_volatility(spark: SparkSession, source_dir: str) -> DataFrame:

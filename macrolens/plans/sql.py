@@ -659,3 +659,24 @@ FROM p_src p LEFT JOIN mapping m ON p.k = {norm('m.bid_code')}
 REJECTED_ROW_REASONS_SQL = REJECTED_ROWS_SUMMARY_SQL.replace(
     "SELECT source_table, reason, count(*) AS row_count FROM r WHERE reason IS NOT NULL GROUP BY 1, 2",
     "SELECT source_table, reason FROM r WHERE reason IS NOT NULL")
+
+COUNTRY_PROFILE_SQL = with_models(f"""
+, {_IND_ROWS.strip()},
+y AS (SELECT indicator, country_code, TRY_CAST(year AS INTEGER) AS y, avg(value) AS v FROM ind
+      WHERE country_code IS NOT NULL AND TRY_CAST(year AS INTEGER) IS NOT NULL GROUP BY 1, 2, 3),
+l AS (SELECT indicator, country_code, max(y) AS ly, arg_max(v, y) AS lv FROM y GROUP BY 1, 2),
+iy AS (SELECT country_code, TRY_CAST(year AS INTEGER) AS y, max(inflacion_anual_pct) AS pct
+       FROM inflation_all WHERE TRY_CAST(year AS INTEGER) IS NOT NULL GROUP BY 1, 2),
+il AS (SELECT country_code, arg_max(pct, y) AS latest_inflation_pct FROM iy GROUP BY 1),
+pf AS (SELECT country_code, CAST(sum(total_projects_bid) AS BIGINT) AS projects,
+         CAST(sum(active_projects) AS BIGINT) AS active_projects,
+         sum(total_investment_bid) AS total_investment FROM project_rollup GROUP BY 1)
+SELECT d.country_code, d.country_name, c.ly AS latest_cpi_year, c.lv AS latest_cpi,
+  il.latest_inflation_pct, u.ly AS latest_unemployment_year, u.lv AS latest_unemployment_rate,
+  pf.projects, pf.active_projects, pf.total_investment
+FROM (SELECT {norm('country_code')} AS country_code, country_name FROM dim_countries) d
+LEFT JOIN (SELECT * FROM l WHERE indicator = 'cpi') c ON c.country_code = d.country_code
+LEFT JOIN il ON il.country_code = d.country_code
+LEFT JOIN (SELECT * FROM l WHERE indicator = 'unemployment') u ON u.country_code = d.country_code
+LEFT JOIN pf ON pf.country_code = d.country_code
+""")

@@ -58,6 +58,7 @@ CASES = {
     "risk_index_components": (reports.risk_index_components, sql.RISK_INDEX_COMPONENTS_SQL),
     "risk_ranking_by_year": (reports.risk_ranking_by_year, sql.RISK_RANKING_BY_YEAR_SQL),
     "country_year_panel": (reports.country_year_panel, sql.COUNTRY_YEAR_PANEL_SQL),
+    "country_profile": (reports.country_profile, sql.COUNTRY_PROFILE_SQL),
     "inflation_volatility": (reports.inflation_volatility, sql.INFLATION_VOLATILITY_SQL),
     "rolling_inflation_3y": (reports.rolling_inflation_3y, sql.ROLLING_INFLATION_3Y_SQL),
     "unemployment_change": (reports.unemployment_change, sql.UNEMPLOYMENT_CHANGE_SQL),
