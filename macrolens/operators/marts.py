@@ -52,17 +52,19 @@ def build_fact_indicators(unemployment: DataFrame, cpi: DataFrame) -> DataFrame:
     The full outer join is written as an inner join plus the two anti joins.
     Spark cannot split a skewed key of a full outer join, but it can split
     one of an inner or anti join, so a country-year holding a large share of
-    the rows is spread over several tasks.  The three joins read the same
-    two shuffles.
+    the rows is spread over several tasks.
     """
     u = _indicator_side(unemployment, "unemployment_rate", "_u_loaded")
     c = _indicator_side(cpi, "cpi_value", "_c_loaded")
     keys = ["country_code", "year"]
     both = u.join(c, keys, "inner")
-    only_u = (u.join(c, keys, "left_anti")
+    # The anti joins only need the other side's distinct keys, combined per
+    # task before they shuffle.
+    u_keys, c_keys = u.select(*keys).distinct(), c.select(*keys).distinct()
+    only_u = (u.join(c_keys, keys, "left_anti")
               .withColumn("cpi_value", F.lit(None).cast("double"))
               .withColumn("_c_loaded", F.lit(None).cast("timestamp_ntz")))
-    only_c = (c.join(u, keys, "left_anti")
+    only_c = (c.join(u_keys, keys, "left_anti")
               .withColumn("unemployment_rate", F.lit(None).cast("double"))
               .withColumn("_u_loaded", F.lit(None).cast("timestamp_ntz")))
     joined = both.unionByName(only_u).unionByName(only_c)
