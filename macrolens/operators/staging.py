@@ -17,7 +17,7 @@ from macrolens.functions.text import (
 from macrolens.operators.filters import (
     four_characters, is_numeric_text, not_sentinel, required, valid_observation)
 from macrolens.operators.countries import (
-    MATCH_BY, MATCH_CODE, MATCH_NAME, any_code_lookup, bank_code_lookup,
+    MATCH_CODE, MATCH_NAME, any_code_lookup, bank_code_lookup,
     resolve_country)
 
 # Placeholders that mark a project's country code as junk (compared after
@@ -164,7 +164,3 @@ def stage_unemployment(raw: DataFrame, mapping: DataFrame,
         "country_name", "country_code", "year",
         parse_timestamp_24h("_date", strict).alias("record_date"),
         "unemployment_rate", "loaded_at")
-
-
-def drop_match_columns(df: DataFrame) -> DataFrame:
-    return df.drop(MATCH_CODE, MATCH_NAME, MATCH_BY)

@@ -24,7 +24,6 @@ RAW_FEEDS = ["proyectos_bid", "cpi_indice", "desempleo"]
 MODEL_NAMES = ["stg_country_mapping", "stg_bid_projects", "stg_cpi", "stg_unemployment",
                "dim_countries", "fact_financial_indicators", "mart_annual_inflation",
                "mart_country_financial_risk"]
-VIEW_MODELS = ["stg_country_mapping", "stg_bid_projects"]
 
 
 def build_models(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,

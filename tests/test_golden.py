@@ -187,3 +187,16 @@ def test_single_rules_and_projection(spark):
     assert typed.columns == ["raw_value", "year"]
     tables["cpi_indice"].createOrReplaceTempView("cpi_raw_for_test")
     assert scan_table(spark, "cpi_raw_for_test").count() == len(CPI)
+
+
+def test_model_columns(m):
+    from macrolens.operators import documents, marts, staging
+    assert m.stg_projects.columns == staging.STG_PROJECT_COLUMNS
+    assert m.stg_cpi.columns == staging.STG_CPI_COLUMNS
+    assert m.stg_unemployment.columns == staging.STG_UNEMPLOYMENT_COLUMNS
+    assert m.fact.columns == marts.FACT_COLUMNS
+    assert m.inflation().columns == marts.INFLATION_COLUMNS
+    assert m.risk.columns == marts.RISK_COLUMNS
+    assert m.rollup.columns == marts.ROLLUP_COLUMNS
+    assert documents.LANDED_COLUMNS[:4] == documents.DOC_KEYS
+    assert documents.CURRENT_COLUMNS[0] == "doc_id"
