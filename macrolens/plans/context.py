@@ -31,9 +31,20 @@ class Models:
         self._tables = dict(tables or {})
 
     def raw(self, name: str) -> DataFrame:
-        """A raw table: an injected DataFrame, else a scan of the folder."""
+        """A raw table: an injected DataFrame, else a scan of the folder.
+
+        A feed stored as fewer splits than the cluster has cores (one large
+        row group, say) is spread round-robin over the cores before its text
+        is parsed, so the cleaning runs in parallel; a table with enough
+        splits, the normal case at scale, is read as it is, and the small
+        crosswalk always is.
+        """
         if name not in self._tables:
-            self._tables[name] = read_raw(self.spark, self.source_dir, name, self.fmt)
+            df = read_raw(self.spark, self.source_dir, name, self.fmt)
+            cores = self.spark.sparkContext.defaultParallelism
+            if name != "country_crosswalk" and df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+            self._tables[name] = df
         return self._tables[name]
 
     @cached_property
