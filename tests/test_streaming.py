@@ -71,12 +71,10 @@ def test_upsert_stream_equals_batch_upsert(spark, sf001, folders):
     scratch, staging_dir, landing_dir = folders
     files = split_table(f"{sf001}/project_documents.parquet", staging_dir, 5)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    for i, batch in enumerate((files[3:], files[:3], [])):  # later loads first, then the rest
+    for batch in (files[3:], files[:3], []):  # later loads first, then the rest
         _arrive(batch, landing_dir)
         run_to_completion(upsert.start_upsert_stream(spark, landing_dir, out, ckpt,
-                                                     max_files_per_trigger=2))
-        if i == 0:
-            upsert.compact(spark, out)  # fold what arrived so far into a base
+                                                     max_files_per_trigger=2, compact_every=2))
     got = upsert.read_current(spark, out)
     want = docs.upsert_projects(read_raw(spark, sf001, "project_documents"))
     assert _rows(got) == _rows(want)
