@@ -189,19 +189,24 @@ def operation_type_mix_by_decade(projects: DataFrame) -> DataFrame:
 def project_name_terms(projects: DataFrame, k: int = 20) -> DataFrame:
     """The most frequent words of project names; every word tied at rank k kept.
 
-    Words are counted per name without a shuffle (each name's distinct words
-    with their in-name counts), then summed across names.
+    Each name contributes one (word, 1, 0) per word and one (word, 0, 1) per
+    distinct word, so a name of n words costs O(n) however long it is; the
+    sums combine per task before the shuffle.
     """
     words = F.transform(F.regexp_extract_all(F.col("project_name"), F.lit(WORD_PATTERN), 0),
                         lambda w: F.lower(w))
+    tagged = F.concat(
+        F.transform("_w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("o"),
+                                             F.lit(0).alias("p"))),
+        F.transform(F.array_distinct("_w"), lambda w: F.struct(w.alias("word"),
+                                                              F.lit(0).alias("o"),
+                                                              F.lit(1).alias("p"))))
     per_name = (projects.where(F.col("project_name").isNotNull())
                 .select(words.alias("_w"))
-                .select(F.explode(F.array_distinct("_w")).alias("word"), "_w")
-                .select("word", F.size(F.filter("_w", lambda x: x == F.col("word")))
-                        .alias("_occ")))
+                .select(F.inline(tagged)))
     totals = per_name.groupBy("word").agg(
-        F.sum("_occ").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("projects"))
+        F.sum("o").cast("bigint").alias("occurrences"),
+        F.sum("p").cast("bigint").alias("projects"))
     w = Window.orderBy(F.desc("occurrences"))
     return (totals.withColumn("rank", F.rank().over(w))
             .where(F.col("rank") <= k))
