@@ -15,6 +15,19 @@ from macrolens.sources.raw import read_raw
 DEFAULT_AS_OF = "2026-06-30"
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cores when its scan has fewer splits.
+
+    Sessions that expose no SparkContext (remote clients) read as they are.
+    """
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 class Models:
     """Raw tables and every model derived from them.
 
@@ -41,9 +54,8 @@ class Models:
         """
         if name not in self._tables:
             df = read_raw(self.spark, self.source_dir, name, self.fmt)
-            cores = self.spark.sparkContext.defaultParallelism
-            if name != "country_crosswalk" and df.rdd.getNumPartitions() < cores:
-                df = df.repartition(cores)
+            if name != "country_crosswalk":
+                df = spread_small_scan(self.spark, df)
             self._tables[name] = df
         return self._tables[name]
 
