@@ -680,3 +680,27 @@ LEFT JOIN il ON il.country_code = d.country_code
 LEFT JOIN (SELECT * FROM l WHERE indicator = 'unemployment') u ON u.country_code = d.country_code
 LEFT JOIN pf ON pf.country_code = d.country_code
 """)
+
+
+def _land_sql(feed: str, fields: list[str]) -> str:
+    decode = ("CASE WHEN regexp_full_match(x, '\"(?:[^\"]|\"\")*\"') "
+              "THEN replace(x[2:length(x) - 1], '\"\"', '\"') WHEN x = '' THEN NULL ELSE x END")
+    cols = ",\n  ".join(f"f[{i + 1}] AS {name}" for i, name in enumerate(fields))
+    return f"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM indicator_csv
+  WHERE starts_with(file_name, '{feed}/') AND line_no <> 1),
+s AS (
+  SELECT file_name, line_no,
+    list_transform(regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1), lambda x: {decode}) AS f
+  FROM l WHERE t <> '')
+SELECT file_name, line_no,
+  {cols},
+  TIMESTAMP '2026-03-02 04:00:00' AS _airbyte_extracted_at
+FROM s WHERE len(f) = {len(fields)}
+"""
+
+
+LAND_CPI_FILES_SQL = _land_sql("cpi_indice", ["country_name", "iso", "period", "date", "value"])
+LAND_UNEMPLOYMENT_FILES_SQL = _land_sql("desempleo",
+                                        ["country", "isoalpha3", "period", "date", "value"])

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from macrolens.plans import documents, models, reports, sql
+from macrolens.plans import documents, landing, models, reports, sql
 from parity import compare, duck_connection
 
 CASES = {
@@ -78,6 +78,8 @@ CASES = {
     "document_field_coverage": (documents.document_field_coverage,
                                 sql.DOCUMENT_FIELD_COVERAGE_SQL),
     "stg_current_projects": (documents.stg_current_projects, sql.STG_CURRENT_PROJECTS_SQL),
+    "land_cpi_files": (landing.land_cpi_files, sql.LAND_CPI_FILES_SQL),
+    "land_unemployment_files": (landing.land_unemployment_files, sql.LAND_UNEMPLOYMENT_FILES_SQL),
 }
 
 
