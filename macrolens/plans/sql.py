@@ -704,3 +704,44 @@ FROM s WHERE len(f) = {len(fields)}
 LAND_CPI_FILES_SQL = _land_sql("cpi_indice", ["country_name", "iso", "period", "date", "value"])
 LAND_UNEMPLOYMENT_FILES_SQL = _land_sql("desempleo",
                                         ["country", "isoalpha3", "period", "date", "value"])
+
+BUILD_ALL_MODELS_SQL = with_models("""
+SELECT 'stg_country_mapping' AS model, count(*) AS row_count FROM mapping
+UNION ALL SELECT 'stg_bid_projects', count(*) FROM stg_bid_projects
+UNION ALL SELECT 'stg_cpi', count(*) FROM stg_cpi
+UNION ALL SELECT 'stg_unemployment', count(*) FROM stg_unemployment
+UNION ALL SELECT 'dim_countries', count(*) FROM dim_countries
+UNION ALL SELECT 'fact_financial_indicators', count(*) FROM fact_financial_indicators
+UNION ALL SELECT 'mart_annual_inflation', count(*) FROM mart_annual_inflation
+UNION ALL SELECT 'mart_country_financial_risk', count(*) FROM mart_country_financial_risk
+""")
+
+STREAM_PROJECT_ROLLUP_SQL = PROJECT_ROLLUP_SQL
+STREAM_UPSERT_PROJECTS_SQL = UPSERT_PROJECTS_SQL
+STREAM_LAND_INDICATOR_FILES_SQL = (
+    "SELECT 'cpi_indice' AS feed, file_name, line_no, country_name AS name, iso AS code, period, "
+    f"date, value, _airbyte_extracted_at FROM ({LAND_CPI_FILES_SQL})\nUNION ALL\n"
+    "SELECT 'desempleo', file_name, line_no, country, isoalpha3, period, date, value, "
+    f"_airbyte_extracted_at FROM ({LAND_UNEMPLOYMENT_FILES_SQL})")
+
+COUNTRY_IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE raw AS (
+  SELECT {norm('cntry_cd')} AS code, {norm('cntry_nm')} AS name FROM proyectos_bid
+  UNION ALL SELECT {norm('iso')}, {norm('country_name')} FROM cpi_indice
+  UNION ALL SELECT {norm('isoalpha3')}, {norm('country')} FROM desempleo),
+edges AS (
+  SELECT DISTINCT code, name FROM raw
+  WHERE code IS NOT NULL AND name IS NOT NULL AND code <> '' AND name <> ''
+    AND code NOT IN ('NA', 'NULL', 'N/A', 'CNTRY_CD', 'ISO', 'COUNTRY_CODE', 'ISOALPHA3')),
+links AS (
+  SELECT 'code' AS a_type, code AS a_value, 'name' AS b_type, name AS b_value FROM edges
+  UNION ALL SELECT 'name', name, 'code', code FROM edges),
+nodes AS (SELECT DISTINCT a_type AS t, a_value AS v FROM links),
+reach(st, sv, dt, dv) AS (
+  SELECT t, v, t, v FROM nodes
+  UNION
+  SELECT r.st, r.sv, l.b_type, l.b_value FROM reach r JOIN links l ON r.dt = l.a_type AND r.dv = l.a_value)
+SELECT st AS node_type, sv AS node_value, min(dv) FILTER (WHERE dt = 'code') AS component,
+  count(*) AS component_size
+FROM reach GROUP BY st, sv
+"""

@@ -5,7 +5,10 @@ import os
 
 import pytest
 
-from macrolens.plans import documents, landing, models, reports, sql
+from macrolens.plans import documents, landing, matching, models, pipeline, reports, sql
+from macrolens.streaming import landing as stream_landing
+from macrolens.streaming import rollup as stream_rollup
+from macrolens.streaming import upsert as stream_upsert
 from parity import compare, duck_connection
 
 CASES = {
@@ -80,6 +83,14 @@ CASES = {
     "stg_current_projects": (documents.stg_current_projects, sql.STG_CURRENT_PROJECTS_SQL),
     "land_cpi_files": (landing.land_cpi_files, sql.LAND_CPI_FILES_SQL),
     "land_unemployment_files": (landing.land_unemployment_files, sql.LAND_UNEMPLOYMENT_FILES_SQL),
+    "build_all_models": (pipeline.build_all_models, sql.BUILD_ALL_MODELS_SQL),
+    "stream_project_rollup": (stream_rollup.stream_project_rollup, sql.STREAM_PROJECT_ROLLUP_SQL),
+    "stream_upsert_projects": (stream_upsert.stream_upsert_projects,
+                               sql.STREAM_UPSERT_PROJECTS_SQL),
+    "stream_land_indicator_files": (stream_landing.stream_land_indicator_files,
+                                    sql.STREAM_LAND_INDICATOR_FILES_SQL),
+    "country_identity_components": (matching.country_identity_components,
+                                    sql.COUNTRY_IDENTITY_COMPONENTS_SQL),
 }
 
 
