@@ -745,3 +745,20 @@ SELECT st AS node_type, sv AS node_value, min(dv) FILTER (WHERE dt = 'code') AS
   count(*) AS component_size
 FROM reach GROUP BY st, sv
 """
+
+NEAR_DUPLICATE_PROJECT_NAMES_SQL = r"""
+WITH p AS (
+  SELECT oper_num AS project_id, oper_nm AS project_name, cntry_cd AS country_code,
+    list_sort(list_transform(regexp_extract_all(oper_nm, '\p{L}+'), lambda w: lower(w))) AS bag
+  FROM proyectos_bid),
+named AS (SELECT * FROM p WHERE project_name IS NOT NULL AND project_id IS NOT NULL AND len(bag) > 0),
+d AS (SELECT project_id, bag, unnest(range(1, len(bag) + 1)) AS i FROM named WHERE len(bag) >= 4),
+k AS (SELECT project_id, bag AS key FROM named
+      UNION SELECT project_id, list_concat(bag[1:i - 1], bag[i + 1:]) FROM d),
+pairs AS (SELECT DISTINCT a.project_id, b.project_id AS other FROM k a JOIN k b
+          ON a.key = b.key AND a.project_id <> b.project_id),
+best AS (SELECT project_id, min(other) AS duplicate_of FROM pairs GROUP BY 1)
+SELECT b.project_id, x.project_name, x.country_code, b.duplicate_of,
+  y.project_name AS duplicate_name, y.country_code AS duplicate_country_code
+FROM best b JOIN p x ON x.project_id = b.project_id JOIN p y ON y.project_id = b.duplicate_of
+"""

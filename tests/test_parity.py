@@ -91,6 +91,8 @@ CASES = {
                                     sql.STREAM_LAND_INDICATOR_FILES_SQL),
     "country_identity_components": (matching.country_identity_components,
                                     sql.COUNTRY_IDENTITY_COMPONENTS_SQL),
+    "near_duplicate_project_names": (matching.near_duplicate_project_names,
+                                     sql.NEAR_DUPLICATE_PROJECT_NAMES_SQL),
 }
 
 
