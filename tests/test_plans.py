@@ -31,3 +31,19 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = reports.approval_month_seasonality(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "sector_nm" not in text and "oper_nm" not in text
+
+
+def test_upsert_combines_versions_before_the_shuffle(spark, sf001):
+    text = plan_text(documents.upsert_projects(spark, sf001))
+    assert "partial_max" in text
+
+
+def test_inflation_windows_split_countries_by_year(spark, sf001):
+    import re
+    df = models.mart_annual_inflation(spark, sf001)
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    # The row-level window is partitioned by country and year; only the
+    # per-year summary is windowed by country alone.
+    row_level = [line for line in text.splitlines() if "AS _prev_in" in line]
+    assert row_level and all(re.search(r"windowspecdefinition\(country_code#\d+, year#\d+, ", line)
+                             for line in row_level)
