@@ -1,5 +1,6 @@
 """Physical plans: equi-joins for the lookups, no Python, early top-k limits."""
 
+import re
 from macrolens.plans import documents, models, reports
 
 
@@ -39,7 +40,6 @@ def test_upsert_combines_versions_before_the_shuffle(spark, sf001):
 
 
 def test_inflation_windows_split_countries_by_year(spark, sf001):
-    import re
     df = models.mart_annual_inflation(spark, sf001)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     # The row-level window is partitioned by country and year; only the
