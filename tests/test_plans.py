@@ -1,6 +1,7 @@
 """Physical plans: equi-joins for the lookups, no Python, early top-k limits."""
 
 import re
+
 from macrolens.plans import documents, models, reports
 
 
