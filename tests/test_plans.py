@@ -48,3 +48,16 @@ def test_inflation_windows_split_countries_by_year(spark, sf001):
     row_level = [line for line in text.splitlines() if "AS _prev_in" in line]
     assert row_level and all(re.search(r"windowspecdefinition\(country_code#\d+, year#\d+, ", line)
                              for line in row_level)
+
+
+def test_lookup_beyond_the_bound_is_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from macrolens.operators.joins import broadcast_if_small
+    big = spark.range(100).withColumn("k", F.col("id") % 10)
+    small = spark.range(10).withColumnRenamed("id", "k")
+    joined = big.join(broadcast_if_small(small, max_rows=5), "k")
+    hints = joined._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in hints.lower()
+    joined = big.join(broadcast_if_small(small, max_rows=50), "k")
+    assert "broadcast" in joined._jdf.queryExecution().analyzed().toString().lower()
