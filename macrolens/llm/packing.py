@@ -7,16 +7,17 @@ with it; the search goes on past sequences that conflict, so it ends at the
 tightest one that is allowed.
 """
 
-from __future__ import annotations
-
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.llm.bpe import token_counter
+from macrolens.llm.bpe import SPLIT, read_vocabulary
 from macrolens.llm.common import runs_by_key, save
 from macrolens.llm.exact_duplicates import text_digest
 
@@ -104,6 +105,20 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS,
                              "end_token long"))
 
 
+def token_counter(spark: SparkSession, rank_file: str) -> Callable[[str], Column]:
+    """A function from the name of a text column to a column of token counts."""
+    ranks = spark.sparkContext.broadcast(read_vocabulary(rank_file).ranks)
+
+    @F.pandas_udf("long")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value,
+                                     special_tokens={})
+        for texts in batches:
+            yield pd.Series([len(encoding.encode_ordinary(t or "")) for t in texts], dtype="int64")
+
+    return tokens
+
+
 def pack_documents(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pack`` for whole documents: counts their tokens by the vocabulary in
     ``rank_file`` and takes equal texts as duplicate clusters."""
