@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from macrolens.llm.labelled import labelled_sample, remainder
 
 FOLDS, HELD_OUT = 5, 0
-SAMPLE_DOCS = 4000
+SAMPLE_DOCS = 3000
 SENTENCE = re.compile(r"[.!?\n]")
 TOKEN = re.compile(r"[^\s.!?]+")
 NOT_WORD = re.compile(r"\W+")
@@ -104,19 +105,24 @@ class ToxicSpans:
         return 1 / (1 + math.exp(-float(np.clip(self.line @ self.summary(marginals), -30, 30))))
 
 
-def toxic_features(docs: list[set[str]], labels: list[int]) -> set[str]:
+def toxic_features(texts: list[str], labels: list[int]) -> set[str]:
     """Features whose share of toxic documents chance does not explain."""
+    def found(text: str) -> set[str]:
+        return set(chain.from_iterable(map(features, set(split_tokens(text)[0]))))
+
+    toxic = Counter(chain.from_iterable(found(t) for t, y in zip(texts, labels) if y))
+    clean = Counter(chain.from_iterable(toxic.keys() & found(t)
+                                        for t, y in zip(texts, labels) if not y))
     share = sum(labels) / len(labels)
-    seen = Counter(chain.from_iterable(docs))
-    toxic = Counter(chain.from_iterable(d for d, y in zip(docs, labels) if y))
 
     def unlikely(feature: str) -> bool:
         # Chernoff bound for so many toxic documents among those with the feature.
-        n, k = seen[feature], toxic[feature]
-        if k < 3 or k < 2 * share * n:
+        k, rest = toxic[feature], clean[feature]
+        part = k / (k + rest)
+        if k < 3 or part < 2 * share:
             return False
-        rest = (n - k) * math.log((1 - k / n) / (1 - share)) if k < n else 0.0
-        return -(k * math.log(k / n / share) + rest) < math.log(CHANCE / len(toxic) ** 0.5)
+        others = rest * math.log((1 - part) / (1 - share)) if rest else 0.0
+        return -(k * math.log(part / share) + others) < math.log(CHANCE / len(toxic) ** 0.5)
 
     return {f for f in toxic if unlikely(f)}
 
@@ -126,30 +132,29 @@ def fit(texts: list[str], labels: list[int], epochs: int = 30) -> ToxicSpans:
     model = ToxicSpans(float(np.mean(labels)) if labels else 0.0)
     if len(set(labels)) < 2:
         return model
-    parsed = [split_tokens(t) for t in texts]
-    known = {token: features(token) for tokens, _ in parsed for token in set(tokens)}
-    marked = toxic_features([set(chain.from_iterable(known[t] for t in set(tokens)))
-                             for tokens, _ in parsed], labels)
-    index = {f: k for k, f in enumerate(sorted(marked))}
-    columns = {token: [index[f] for f in fs if f in index] for token, fs in known.items()}
-    sentences, toxic_doc = [], []
-    for (words, sizes), label in zip(parsed, labels):
-        ends = np.cumsum(sizes)
-        for k, (size, end) in enumerate(zip(sizes, ends)):
-            sentence = words[end - size:end]
+    index = {f: k for k, f in enumerate(sorted(toxic_features(texts, labels)))}
+    columns = lru_cache(maxsize=200_000)(
+        lambda token: [index[f] for f in features(token) if f in index])
+    sizes, toxic_doc, rows, cols = [], [], [], []
+    for text, label in zip(texts, labels):
+        words, lengths = split_tokens(text)
+        for k, end in enumerate(np.cumsum(lengths).tolist()):
+            marked = [columns(word) for word in words[end - lengths[k]:end]]
             # Sentences without any marked feature all say the same: a few will do.
-            if k % PLAIN_SENTENCES == 0 or any(columns[w] for w in sentence):
-                sentences.append(sentence)
-                toxic_doc += [label] * size
-    tokens, sizes = list(chain.from_iterable(sentences)), [len(s) for s in sentences]
-    where = [(k, c) for k, token in enumerate(tokens) for c in columns[token]]
-    rows, cols = (np.array(x, np.int64) for x in (zip(*where) if where else ((), ())))
-    target = np.zeros(len(tokens))
+            if k % PLAIN_SENTENCES == 0 or any(marked):
+                for at, found in enumerate(marked, len(toxic_doc)):
+                    rows += [at] * len(found)
+                    cols += found
+                sizes.append(len(marked))
+                toxic_doc += [label] * len(marked)
+    rows, cols = np.array(rows, np.int64), np.array(cols, np.int64)
+    count = len(toxic_doc)
+    target = np.zeros(count)
     target[rows] = 1
     target *= toxic_doc
 
     links = Chain(np.array(sizes, np.int64))
-    inner = np.ones(len(tokens), bool)
+    inner = np.ones(count, bool)
     inner[np.cumsum(sizes) - sizes] = False  # tokens with one before them in their sentence
     after = np.flatnonzero(inner)
     counted = np.zeros((2, 2))
@@ -157,7 +162,7 @@ def fit(texts: list[str], labels: list[int], epochs: int = 30) -> ToxicSpans:
     weights, base, moves = np.zeros(len(index)), -3.0, np.zeros((2, 2))
     slopes = [np.full_like(weights, 1e-6), 1e-6, np.full_like(moves, 1e-6)]
     for _ in range(epochs):
-        emission = base + np.bincount(rows, weights[cols], len(tokens))
+        emission = base + np.bincount(rows, weights[cols], count)
         steps = np.exp(moves)
         ahead, back = links.odds(emission, steps)
         found = ahead * back / (1 + ahead * back)
@@ -178,7 +183,8 @@ def fit(texts: list[str], labels: list[int], epochs: int = 30) -> ToxicSpans:
     model.base, model.steps = float(base), np.exp(moves)
 
     emissions = Emissions(model)
-    x = np.array([model.summary(m) for m in document_marginals(parsed, emissions)])
+    x = np.array([model.summary(m) for at in range(0, len(texts), 500) for m in
+                  document_marginals([split_tokens(t) for t in texts[at:at + 500]], emissions)])
     y = np.array(labels)
     for _ in range(30):  # Newton's method, slightly damped
         p = 1 / (1 + np.exp(-np.clip(x @ model.line, -30, 30)))
