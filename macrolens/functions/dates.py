@@ -49,7 +49,10 @@ def parse_timestamp_strict(c: Column | str) -> Column:
 
 
 def _parse_with_format(c: Column, fmt: str, strict: bool) -> Column:
-    parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    # Read without a time zone, or the session's clock changes would move times;
+    # the guard keeps unreadable text from failing the job.
+    parsed = F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(),
+                    F.to_timestamp_ntz(c, F.lit(fmt)))
     if not strict:
         return parsed
     return F.coalesce(parsed, _fail(f"date does not match {fmt}: ", c)

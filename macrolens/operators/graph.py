@@ -3,8 +3,9 @@
 Codes and names that appear together in a row are linked; the connected
 components of that graph group every alias of one country across sources.
 Components are found by min-label propagation written as DataFrame joins and
-aggregations, one round per step of graph distance; each round's labels are
-checkpointed to the cluster's checkpoint folder so the lineage stays short.
+aggregations.  Every round also replaces each label by its own label, so the
+distance covered doubles and long chains need few rounds.  Each round's labels
+are checkpointed to the cluster's checkpoint folder so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def code_name_edges(tables: dict[str, DataFrame]) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def connected_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label every code and name with the smallest code of its component.
 
     ``edges`` has columns ``code`` and ``name``.  Returns (code labels, name
@@ -43,19 +44,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> tuple[DataF
     """
     edges = edges.checkpoint()
     code_labels = edges.select("code").distinct().withColumn("component", F.col("code"))
-    for _ in range(max_rounds):
+    while True:
         name_labels = (edges.join(code_labels, "code")
                        .groupBy("name").agg(F.min("component").alias("component")))
-        new_codes = (edges.join(name_labels, "name")
-                     .groupBy("code").agg(F.min("component").alias("component"))
-                     .checkpoint())
+        near = (edges.join(name_labels, "name")
+                .groupBy("code").agg(F.min("component").alias("component")).checkpoint())
+        labels = near.select(F.col("code").alias("component"), F.col("component").alias("_next"))
+        new_codes = (near.join(labels, "component")
+                     .select("code", F.col("_next").alias("component")).checkpoint())
         changed = (new_codes.alias("n").join(code_labels.alias("o"), "code")
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())
         code_labels = new_codes
         if changed == 0:
             break
-    else:
-        raise RuntimeError("label propagation did not converge")
     name_labels = (edges.join(code_labels, "code")
                    .groupBy("name").agg(F.min("component").alias("component")))
     return code_labels, name_labels

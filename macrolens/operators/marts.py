@@ -139,11 +139,17 @@ def project_rollup(projects: DataFrame) -> DataFrame:
     of all projects still sends one row per task.
     """
     kept = projects.where(four_characters("approval_year"))
+    # Sums of doubles depend on the order of the rows.  Costs are summed as exact
+    # decimals; only what no decimal holds is added as a double.
+    exact = F.col("total_cost_usd").try_cast("decimal(28,6)")
+    rest = F.sum(F.when(exact.isNull(), F.col("total_cost_usd")))
+    total = F.sum(exact).cast("double")
+    total = F.when(rest.isNull(), total).otherwise(rest + F.coalesce(total, F.lit(0.0)))
     return (kept.groupBy(normalize_key("country_code").alias("country_code"),
                          normalize_key("approval_year").alias("approval_year"))
             .agg(F.count("project_id").alias("total_projects_bid"),
-                 F.sum("total_cost_usd").alias("total_investment_bid"),
-                 F.avg("total_cost_usd").alias("avg_project_cost_bid"),
+                 total.alias("total_investment_bid"),
+                 (total / F.nullif(F.count("total_cost_usd"), F.lit(0))).alias("avg_project_cost_bid"),
                  F.count_if(F.col("status") == ACTIVE_STATUS).alias("active_projects")))
 
 

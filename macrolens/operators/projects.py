@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolens.functions.metrics import RISK_WEIGHT_CPI, RISK_WEIGHT_UNEMPLOYMENT
+from macrolens.functions.metrics import risk_index
 from macrolens.functions.text import normalize_key
 from macrolens.operators.joins import broadcast_if_small
 from macrolens.operators.marts import ACTIVE_STATUS
@@ -212,11 +213,36 @@ def project_name_terms(projects: DataFrame, k: int = 20) -> DataFrame:
             .where(F.col("rank") <= k))
 
 
-def projects_without_indicators(rollup: DataFrame, fact: DataFrame,
+def indicator_keys(unemployment: DataFrame, cpi: DataFrame) -> DataFrame:
+    """One row per country-year of either staged indicator.
+
+    Holds what the fact table's pairings of repeated rows add up to (rows and
+    greatest values per side), without building them.
+    """
+    def side(df, value, name):
+        return (df.where(F.col("country_code").isNotNull())
+                .groupBy(normalize_key("country_code").alias("country_code"),
+                         normalize_key("year").alias("year"))
+                .agg(F.count("*").alias(f"{name}_rows"), F.max(value).alias(f"{name}_max"),
+                     F.max(F.coalesce(value, F.lit(0.0))).alias(f"{name}_top")))
+    both = side(unemployment, "unemployment_rate", "u").join(
+        side(cpi, "cpi_value", "c"), ["country_code", "year"], "full")
+    pairs = F.coalesce("u_rows", F.lit(1)) * F.coalesce("c_rows", F.lit(1))
+    return both.withColumn("fact_rows", pairs).drop("u_rows", "c_rows")
+
+
+def mapped_keys(keys: DataFrame, dim: DataFrame) -> DataFrame:
+    """``keys`` of crosswalk countries; a code listed n times counts n times."""
+    codes = (dim.groupBy(normalize_key("country_code").alias("country_code"))
+             .agg(F.count("*").alias("_times")))
+    return (keys.join(broadcast_if_small(codes), "country_code")
+            .withColumn("fact_rows", F.col("fact_rows") * F.col("_times")).drop("_times"))
+
+
+def projects_without_indicators(rollup: DataFrame, keys: DataFrame,
                                 dim: DataFrame) -> DataFrame:
-    """Rollup country-years that have no fact row, which the risk mart drops."""
-    keys = fact.select(normalize_key("country_code").alias("country_code"),
-                       normalize_key("year").alias("approval_year")).distinct()
+    """Rollup country-years without any indicator, which the risk mart drops."""
+    keys = keys.select("country_code", F.col("year").alias("approval_year"))
     codes = dim.select(normalize_key("country_code").alias("_code")).distinct()
     missing = rollup.join(keys, ["country_code", "approval_year"], "left_anti")
     small = broadcast_if_small(codes)
@@ -225,13 +251,13 @@ def projects_without_indicators(rollup: DataFrame, fact: DataFrame,
                     "total_investment_bid", F.col("_code").isNotNull().alias("mapped")))
 
 
-def indicators_without_projects(risk: DataFrame) -> DataFrame:
+def indicators_without_projects(keys: DataFrame, rollup: DataFrame) -> DataFrame:
     """Mapped indicator country-years with no project approved that year."""
-    return (risk.where(F.col("total_projects_bid").isNull())
-            .groupBy("country_code", "year")
-            .agg(F.count(F.lit(1)).alias("fact_rows"),
-                 F.bool_or(F.col("unemployment_rate").isNotNull()).alias("has_unemployment"),
-                 F.bool_or(F.col("cpi_value").isNotNull()).alias("has_cpi")))
+    approved = rollup.select("country_code", F.col("approval_year").alias("year"))
+    return (keys.join(approved, ["country_code", "year"], "left_anti")
+            .select("country_code", "year", "fact_rows",
+                    F.col("u_max").isNotNull().alias("has_unemployment"),
+                    F.col("c_max").isNotNull().alias("has_cpi")))
 
 
 def risk_index_components(risk: DataFrame) -> DataFrame:
@@ -247,18 +273,21 @@ def risk_index_components(risk: DataFrame) -> DataFrame:
                     (u.isNull() | c.isNull()).alias("missing_input"), "copies"))
 
 
-def risk_ranking_by_year(risk: DataFrame) -> DataFrame:
-    """Dense rank of mapped countries by risk index within each year."""
-    per = (risk.groupBy("year", "country_code")
-           .agg(F.max("simple_risk_index").alias("risk"),
-                F.count(F.lit(1)).alias("rows")))
+def risk_ranking_by_year(keys: DataFrame) -> DataFrame:
+    """Dense rank of mapped countries by risk index within each year.
+
+    The index grows with both indicators, so a country-year's greatest index is
+    that of its greatest values.
+    """
+    per = keys.select("year", "country_code", risk_index("u_top", "c_top").alias("risk"),
+                      F.col("fact_rows").alias("rows"))
     by_year = Window.partitionBy("year")
     return per.select("year", "country_code", "risk", "rows",
                       F.dense_rank().over(by_year.orderBy(F.desc("risk"))).alias("risk_rank"),
                       F.count(F.lit(1)).over(by_year).alias("countries_in_year"))
 
 
-def country_year_panel(fact: DataFrame, dim: DataFrame, unemployment: DataFrame,
+def country_year_panel(keys: DataFrame, dim: DataFrame, unemployment: DataFrame,
                        cpi: DataFrame, rollup: DataFrame) -> DataFrame:
     """One row per mapped country-year: indicator means, inflation and project
     totals, without the fact table's fan-out."""
@@ -267,7 +296,7 @@ def country_year_panel(fact: DataFrame, dim: DataFrame, unemployment: DataFrame,
                 .groupBy(normalize_key("country_code").alias("country_code"),
                          normalize_key("year").alias("year"))
                 .agg(F.avg(value).alias(out)))
-    keys = fact.select("country_code", "year").distinct()
+    keys = keys.select("country_code", "year")
     countries = dim.select(normalize_key("country_code").alias("country_code"),
                            "country_name")
     panel = (keys.join(broadcast_if_small(countries), "country_code", "inner")

@@ -6,15 +6,12 @@ each: a word added, dropped, replaced or moved, the usual shape of a
 re-registered operation.
 
 Every name is expanded to its deletion neighbourhood: a fingerprint of its
-whole bag of words and, for names of at least ``min_words`` words, one
-fingerprint per word removed.  A bag's fingerprint is the word count and two
-sums of independent 40-bit word hashes, so removing a word is a subtraction
-and a name of n words costs O(n), however long it is.  Names sharing a
-fingerprint are near duplicates by definition, so no candidate needs
-verifying, and no group is ever expanded into all of its pairs: each group
-only reports its two smallest project ids, and every project is linked to
-the smallest other project it shares a fingerprint with.  Work and output
-grow linearly with the projects, whatever the size of the largest group.
+whole bag of words and one per word removed.  A bag's fingerprint is the word
+count and two sums of independent 40-bit word hashes, so removing a word is a
+subtraction and a name of n words costs O(n), however long it is.  Names
+sharing a fingerprint are near duplicates by definition, so no candidate needs
+verifying.  The result lists the members of every shared fingerprint instead
+of their pairs: it holds every relation and grows linearly with the names.
 """
 
 from __future__ import annotations
@@ -30,45 +27,38 @@ def _word_hash(w: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(w, F.lit(seed)), F.lit(_HASH_BITS))
 
 
-def name_keys(projects: DataFrame, min_words: int = 4) -> DataFrame:
-    """(project_id, key) for the whole bag of words and each one-word removal."""
+def name_keys(projects: DataFrame) -> DataFrame:
+    """The projects with one ``key`` for the whole bag of words and one for each
+    word removed.  An emptied bag is no key: it would match any single word."""
     words = F.transform(F.regexp_extract_all(F.col("project_name"), F.lit(WORD_PATTERN), 0),
                         lambda w: F.lower(w))
     hashed = F.transform(words, lambda w: F.struct(_word_hash(w, 17).alias("a"),
                                                    _word_hash(w, 31).alias("b")))
+    total = lambda part: F.aggregate("_h", F.lit(0).cast("bigint"), lambda acc, x: acc + x[part])
     named = (projects.where(F.col("project_name").isNotNull() & F.col("project_id").isNotNull())
-             .select("project_id", hashed.alias("_h"))
-             .where(F.size("_h") > 0)
-             .select("project_id", "_h", F.size("_h").alias("_n"),
-                     F.aggregate("_h", F.lit(0).cast("bigint"), lambda acc, x: acc + x["a"]).alias("_a"),
-                     F.aggregate("_h", F.lit(0).cast("bigint"), lambda acc, x: acc + x["b"]).alias("_b")))
+             .withColumn("_h", hashed).where(F.size("_h") > 0)
+             .withColumns({"_n": F.size("_h"), "_a": total("a"), "_b": total("b")}))
     whole = F.struct(F.col("_n").alias("n"), F.col("_a").alias("a"), F.col("_b").alias("b"))
-    removals = F.when(
-        F.col("_n") >= min_words,
-        F.transform("_h", lambda x: F.struct((F.col("_n") - 1).alias("n"),
-                                             (F.col("_a") - x["a"]).alias("a"),
-                                             (F.col("_b") - x["b"]).alias("b"))))
-    keys = F.array_distinct(F.concat(F.array(whole), F.coalesce(removals, F.array().cast(
-        "array<struct<n:int,a:bigint,b:bigint>>"))))
-    return named.select("project_id", F.explode(keys).alias("key"))
+    removals = F.transform("_h", lambda x: F.struct((F.col("_n") - 1).alias("n"),
+                                                    (F.col("_a") - x["a"]).alias("a"),
+                                                    (F.col("_b") - x["b"]).alias("b")))
+    keys = F.filter(F.array_distinct(F.concat(F.array(whole), removals)), lambda k: k["n"] > 0)
+    return named.select(*projects.columns, F.explode(keys).alias("key"))
 
 
-def near_duplicate_pairs(projects: DataFrame, min_words: int = 4) -> DataFrame:
-    """Each project with a near-duplicate name, linked to the smallest other
-    project id it shares a fingerprint with; one row per such project."""
-    keys = name_keys(projects, min_words).distinct()
-    first = keys.groupBy("key").agg(F.min("project_id").alias("_m1"))
-    second = (keys.join(first, "key").where(F.col("project_id") != F.col("_m1"))
-              .groupBy("key").agg(F.min("project_id").alias("_m2")))
-    groups = first.join(second, "key", "inner")  # fingerprints shared by two or more projects
-    linked = (keys.join(groups, "key")
-              .select("project_id", F.when(F.col("project_id") == F.col("_m1"), F.col("_m2"))
-                      .otherwise(F.col("_m1")).alias("duplicate_of")))
-    best = linked.groupBy("project_id").agg(F.min("duplicate_of").alias("duplicate_of"))
-    names = projects.select("project_id", "project_name", "country_code")
-    other = names.select(F.col("project_id").alias("duplicate_of"),
-                         F.col("project_name").alias("duplicate_name"),
-                         F.col("country_code").alias("duplicate_country_code"))
-    return (best.join(names, "project_id").join(other, "duplicate_of")
-            .select("project_id", "project_name", "country_code", "duplicate_of",
-                    "duplicate_name", "duplicate_country_code"))
+def near_duplicate_groups(projects: DataFrame) -> DataFrame:
+    """One row per project and fingerprint it shares with another project.
+
+    Two projects are near duplicates exactly when they have a ``group_id`` in
+    common.  ``projects`` counts the rows of the group and ``first_project`` is its
+    smallest project id.
+    """
+    keys = name_keys(projects).distinct()
+    groups = (keys.groupBy("key").agg(F.min("project_id").alias("first_project"),
+                                      F.max("project_id").alias("_last"),
+                                      F.count("*").alias("projects"))
+              .where("first_project < _last").drop("_last"))
+    group_id = F.concat_ws("-", "key.n", "key.a", "key.b")
+    return (keys.join(groups, "key")
+            .select(group_id.alias("group_id"), "projects", "first_project", "project_id",
+                    "project_name", "country_code"))

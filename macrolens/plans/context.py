@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrolens.operators import marts, staging
+from macrolens.operators import marts, projects, staging
 from macrolens.operators.countries import stg_country_mapping
 from macrolens.operators.joins import BROADCAST_MAX_ROWS
 from macrolens.sources.raw import read_raw
@@ -15,19 +15,6 @@ from macrolens.sources.raw import read_raw
 DEFAULT_AS_OF = "2026-06-30"
 
 
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cores when its scan has fewer splits.
-
-    Sessions that expose no SparkContext (remote clients) read as they are.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 class Models:
     """Raw tables and every model derived from them.
 
@@ -44,19 +31,9 @@ class Models:
         self._tables = dict(tables or {})
 
     def raw(self, name: str) -> DataFrame:
-        """A raw table: an injected DataFrame, else a scan of the folder.
-
-        A feed stored as fewer splits than the cluster has cores (one large
-        row group, say) is spread round-robin over the cores before its text
-        is parsed, so the cleaning runs in parallel; a table with enough
-        splits, the normal case at scale, is read as it is, and the small
-        crosswalk always is.
-        """
+        """A raw table: an injected DataFrame, else a scan of the folder."""
         if name not in self._tables:
-            df = read_raw(self.spark, self.source_dir, name, self.fmt)
-            if name != "country_crosswalk":
-                df = spread_small_scan(self.spark, df)
-            self._tables[name] = df
+            self._tables[name] = read_raw(self.spark, self.source_dir, name, self.fmt)
         return self._tables[name]
 
     @cached_property
@@ -93,6 +70,14 @@ class Models:
     def fact(self) -> DataFrame:
         return marts.build_fact_indicators(self.stg_unemployment, self.stg_cpi)
 
+    @cached_property
+    def indicator_keys(self) -> DataFrame:
+        return projects.indicator_keys(self.stg_unemployment, self.stg_cpi)
+
+    @cached_property
+    def mapped_keys(self) -> DataFrame:
+        return projects.mapped_keys(self.indicator_keys, self.dim)
+
     @cached_property
     def rollup(self) -> DataFrame:
         return marts.project_rollup(self.stg_projects)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from macrolens.plans.context import Models
-from macrolens.sources.csv_lines import land_feed
+from macrolens.sources.csv_lines import land_all_feeds, land_feed
 
 
 def land_cpi_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,3 +18,9 @@ def land_unemployment_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unemployment export lines parsed into raw unemployment rows."""
     landed, _ = land_feed(Models(spark, source_dir).raw("indicator_csv"), "desempleo")
     return landed
+
+
+def indicator_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export lines of both feeds with a wrong number of fields."""
+    _, quarantine = land_all_feeds(Models(spark, source_dir).raw("indicator_csv"))
+    return quarantine

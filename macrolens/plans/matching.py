@@ -16,9 +16,9 @@ def country_identity_components(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def near_duplicate_project_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw projects whose names are near duplicates of another project's."""
+    """Raw projects in the groups of near-duplicate names they belong to."""
     raw = Models(spark, source_dir).raw("proyectos_bid")
     projects = raw.select(raw["oper_num"].alias("project_id"),
                           raw["oper_nm"].alias("project_name"),
                           raw["cntry_cd"].alias("country_code"))
-    return similarity.near_duplicate_pairs(projects)
+    return similarity.near_duplicate_groups(projects)

@@ -20,8 +20,10 @@ def _tables(m: Models, names) -> dict[str, DataFrame]:
 # --- data quality -----------------------------------------------------------
 
 def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The five contract rules on the raw tables (report only; see the gate)."""
-    return quality.audit_sources(_tables(Models(spark, source_dir), RAW_FEEDS))
+    """The five contract rules on the raw tables; raises if one fails."""
+    rows = quality.quality_gate(quality.audit_sources(_tables(Models(spark, source_dir), RAW_FEEDS)))
+    return spark.createDataFrame(rows, "table_name string, column_name string, rule string, "
+                                       "failures bigint, passed boolean")
 
 
 def check_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,11 +160,12 @@ def project_name_terms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def projects_without_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Models(spark, source_dir)
-    return projects.projects_without_indicators(m.rollup, m.fact, m.dim)
+    return projects.projects_without_indicators(m.rollup, m.indicator_keys, m.dim)
 
 
 def indicators_without_projects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return projects.indicators_without_projects(Models(spark, source_dir).risk)
+    m = Models(spark, source_dir)
+    return projects.indicators_without_projects(m.mapped_keys, m.rollup)
 
 
 def risk_index_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,12 +173,12 @@ def risk_index_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def risk_ranking_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return projects.risk_ranking_by_year(Models(spark, source_dir).risk)
+    return projects.risk_ranking_by_year(Models(spark, source_dir).mapped_keys)
 
 
 def country_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Models(spark, source_dir)
-    return projects.country_year_panel(m.fact, m.dim, m.stg_unemployment, m.stg_cpi, m.rollup)
+    return projects.country_year_panel(m.indicator_keys, m.dim, m.stg_unemployment, m.stg_cpi, m.rollup)
 
 
 def country_profile(spark: SparkSession, source_dir: str) -> DataFrame:

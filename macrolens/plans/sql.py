@@ -1,9 +1,9 @@
-"""The jobs' results stated as DuckDB SQL over the raw tables.
+"""Results of jobs and reports stated as DuckDB SQL.
 
-Each constant is a single SELECT over views named like the raw tables.  The
-tests run them with DuckDB and compare with the Spark jobs, so every cleaning
-rule is written twice, independently.  Shared rules are spelled out once
-here as text templates.
+Each constant is a single SELECT over views named like the raw tables or, for
+reports, like the models they are made from.  The tests run them with DuckDB and
+compare with the Spark jobs.  Shared rules are spelled out once here as text
+templates.
 """
 
 from __future__ import annotations
@@ -37,123 +37,12 @@ def ts(x: str) -> str:
 
 ACTIVE = "'Implementación'"
 
-MODEL_CTES = f"""
-mapping AS (SELECT DISTINCT bid_code, iso3_code, country_name FROM country_crosswalk),
-p_src AS (
-  SELECT *, {norm('cntry_cd')} AS k FROM proyectos_bid
-  WHERE {fix('totl_cost_orig')} IS NOT NULL AND cntry_cd IS NOT NULL
-    AND {norm('cntry_cd')} NOT IN ('NULL', 'NA', '', 'CNTRY_CD')),
-stg_bid_projects AS (
-  SELECT p.oper_num AS project_id, p.oper_nm AS project_name,
-    CASE WHEN p.apprvl_dt LIKE '%/%' THEN split_part(p.apprvl_dt, '/', 3)
-         ELSE CAST(year({ts('p.apprvl_dt')}) AS VARCHAR) END AS approval_year,
-    {ts('p.apprvl_dt')} AS approval_date, {ts('p.sign_dt')} AS signature_date,
-    coalesce(m.iso3_code, p.k) AS country_code, coalesce(m.country_name, p.cntry_nm) AS country_name,
-    p.publc_sts_nm AS status, p.sector_nm AS sector, p.subsector_nm AS subsector,
-    p.opertyp_nm AS operation_type, {num('p.orig_apprvd_useq_amnt')} AS amount_approved_usd,
-    {fix('p.totl_cost_orig')} AS total_cost_usd, {num('p.loc_cntrprt')} AS local_counterpart_usd,
-    p.envmntl_clssfctn_cd AS environmental_category, p.sts_cd AS status_code,
-    p._airbyte_extracted_at AS loaded_at
-  FROM p_src p LEFT JOIN mapping m ON p.k = {norm('m.bid_code')}),
-c_src AS (
-  SELECT *, {norm('iso')} AS k FROM cpi_indice
-  WHERE {fix('value')} IS NOT NULL AND iso IS NOT NULL
-    AND {norm('iso')} NOT IN ('NULL', 'NA', '', 'COUNTRY_CODE', 'ISO')
-    AND {norm('country_name')} NOT IN ('COUNTRY_NAME', 'VALOR', 'NOMBRE_PAIS')),
-c_shaped AS (
-  SELECT s.period AS period, coalesce(m.country_name, s.country_name) AS country_name,
-    coalesce(m.iso3_code, s.k) AS country_code,
-    CASE WHEN regexp_full_match(s.period, '[0-9]{{4}}') THEN s.period
-         WHEN s.date LIKE '%/%' THEN split_part(s.date, '/', 3)
-         ELSE regexp_replace(s.period, '[^0-9]', '', 'g') END AS year,
-    s.date AS d, {fix('s.value')} AS cpi_value, s._airbyte_extracted_at AS loaded_at
-  FROM c_src s LEFT JOIN mapping m ON s.k = {norm('m.bid_code')} OR s.k = {norm('m.iso3_code')}),
-stg_cpi_p AS (
-  SELECT period, country_name, country_code, year,
-    CASE WHEN d LIKE '%/%' THEN strptime(d, '%m/%d/%Y %I:%M:%S %p') ELSE CAST(d AS TIMESTAMP) END AS record_date,
-    cpi_value, loaded_at
-  FROM c_shaped WHERE length(year) = 4),
-stg_cpi AS (SELECT country_name, country_code, year, record_date, cpi_value, loaded_at FROM stg_cpi_p),
-u_src AS (
-  SELECT *, {norm('isoalpha3')} AS k FROM desempleo
-  WHERE isoalpha3 IS NOT NULL AND country IS NOT NULL AND {trim_sp('isoalpha3')} <> ''),
-u_shaped AS (
-  SELECT s.period AS period, coalesce(m.country_name, {trim_sp('s.country')}) AS country_name,
-    coalesce(m.iso3_code, s.k) AS country_code,
-    CASE WHEN regexp_full_match(s.period, '[0-9]{{4}}') THEN s.period
-         WHEN s.date LIKE '%/%' THEN split_part(s.date, '/', 3)
-         ELSE regexp_extract(s.period, '([0-9]{{4}})', 1) END AS year,
-    s.date AS d, {num("replace(replace(s.value, ',', '.'), ' ', '')")} AS unemployment_rate,
-    s._airbyte_extracted_at AS loaded_at
-  FROM u_src s LEFT JOIN mapping m ON s.k = {norm('m.iso3_code')} OR s.k = {norm('m.bid_code')}),
-stg_unemployment_p AS (
-  SELECT period, country_name, country_code, year,
-    CASE WHEN d LIKE '%/%' THEN strptime(rtrim(left(d, 19)), '%m/%d/%Y %H:%M:%S') ELSE {ts('d')} END AS record_date,
-    unemployment_rate, loaded_at
-  FROM u_shaped
-  WHERE TRY_CAST(year AS INTEGER) IS NOT NULL AND length({trim_sp('year')}) = 4
-    AND unemployment_rate IS NOT NULL),
-stg_unemployment AS (SELECT country_name, country_code, year, record_date, unemployment_rate, loaded_at
-                     FROM stg_unemployment_p),
-dim_countries AS (
-  SELECT md5({norm('iso3_code')}) AS country_key, {norm('iso3_code')} AS country_code, country_name
-  FROM mapping),
-f_u AS (SELECT {norm('country_code')} AS cc, {norm('year')} AS yr, unemployment_rate, loaded_at
-        FROM stg_unemployment WHERE country_code IS NOT NULL),
-f_c AS (SELECT {norm('country_code')} AS cc, {norm('year')} AS yr, cpi_value, loaded_at
-        FROM stg_cpi WHERE country_code IS NOT NULL),
-fact_financial_indicators AS (
-  SELECT md5(coalesce(f_u.cc, f_c.cc)) AS country_key, coalesce(f_u.cc, f_c.cc) AS country_code,
-    coalesce(f_u.yr, f_c.yr) AS year, f_u.unemployment_rate, f_c.cpi_value,
-    greatest(coalesce(f_u.loaded_at, TIMESTAMP '1900-01-01'),
-             coalesce(f_c.loaded_at, TIMESTAMP '1900-01-01')) AS loaded_at
-  FROM f_u FULL OUTER JOIN f_c ON f_u.cc = f_c.cc AND f_u.yr = f_c.yr),
-project_rollup AS (
-  SELECT {norm('country_code')} AS country_code, {norm('approval_year')} AS approval_year,
-    count(project_id) AS total_projects_bid, sum(total_cost_usd) AS total_investment_bid,
-    avg(total_cost_usd) AS avg_project_cost_bid,
-    count(CASE WHEN status = {ACTIVE} THEN 1 END) AS active_projects
-  FROM stg_bid_projects WHERE approval_year IS NOT NULL AND length(approval_year) = 4
-  GROUP BY 1, 2),
-mart_country_financial_risk AS (
-  SELECT c.country_name, c.country_code, f.year, f.unemployment_rate, f.cpi_value,
-    p.total_projects_bid, p.total_investment_bid, p.avg_project_cost_bid, p.active_projects,
-    (coalesce(f.unemployment_rate, 0) * 0.4 + (coalesce(f.cpi_value, 0) / 100) * 0.6) AS simple_risk_index
-  FROM (SELECT {norm('country_code')} AS country_code, {norm('year')} AS year, unemployment_rate, cpi_value
-        FROM fact_financial_indicators) f
-  JOIN (SELECT {norm('country_code')} AS country_code, country_name FROM dim_countries) c
-    ON f.country_code = c.country_code
-  LEFT JOIN project_rollup p ON f.country_code = p.country_code AND f.year = p.approval_year),
-cpi_history AS (
-  SELECT country_name, country_code, year, cpi_value AS cpi_actual,
-    lag(cpi_value) OVER (PARTITION BY country_code
-                         ORDER BY year, record_date NULLS LAST, cpi_value, country_name NULLS FIRST) AS cpi_anterior
-  FROM stg_cpi),
-inflation_all AS (
-  SELECT country_name, country_code, year, cpi_actual, cpi_anterior,
-    CASE WHEN cpi_anterior IS NOT NULL AND cpi_anterior > 0
-         THEN round(((cpi_actual - cpi_anterior) / cpi_anterior) * 100, 2) + 0.0 END AS inflacion_anual_pct
-  FROM cpi_history),
-mart_annual_inflation AS (
-  SELECT * FROM inflation_all WHERE TRY_CAST(year AS INTEGER) >= 2016)
-"""
-
-
-def with_models(select: str) -> str:
-    """A SELECT that can read every model by name."""
-    return "WITH " + MODEL_CTES.strip() + "\n" + select.strip()
 
-
-STG_COUNTRY_MAPPING_SQL = with_models("SELECT * FROM mapping")
-STG_BID_PROJECTS_SQL = with_models("SELECT * FROM stg_bid_projects")
-STG_CPI_SQL = with_models("SELECT * FROM stg_cpi")
-STG_UNEMPLOYMENT_SQL = with_models("SELECT * FROM stg_unemployment")
-DIM_COUNTRIES_SQL = with_models("SELECT * FROM dim_countries")
-FACT_FINANCIAL_INDICATORS_SQL = with_models("SELECT * FROM fact_financial_indicators")
-MART_ANNUAL_INFLATION_SQL = with_models(
-    "SELECT * FROM mart_annual_inflation ORDER BY country_code, year DESC")
-MART_COUNTRY_FINANCIAL_RISK_SQL = with_models("SELECT * FROM mart_country_financial_risk")
-PROJECT_ROLLUP_SQL = with_models("SELECT * FROM project_rollup")
+def over_models(select: str) -> str:
+    """A SELECT over the staged models and marts, which the caller provides as
+    views of their names."""
+    select = select.strip()
+    return f"WITH {select[1:].strip()}" if select.startswith(",") else select
 
 
 # --- data quality -------------------------------------------------------------
@@ -260,7 +149,7 @@ _PRIORITY_LOOKUP = f"""
     SELECT {norm('bid_code')} AS alias, 'bank' AS by_, iso3_code FROM mapping
     UNION ALL SELECT {norm('iso3_code')}, 'iso3', iso3_code FROM mapping) GROUP BY alias"""
 
-COUNTRY_CODE_RESOLUTION_SQL = with_models(f"""
+COUNTRY_CODE_RESOLUTION_SQL = over_models(f"""
 , codes AS (SELECT source_table, raw_code, count(*) AS row_count, {norm('raw_code')} AS normalized_code
             FROM ({_RAW_CODES}) GROUP BY 1, 2),
 lk AS ({_PRIORITY_LOOKUP})
@@ -268,7 +157,7 @@ SELECT source_table, raw_code, row_count, normalized_code, lk.matched_by, lk.iso
 FROM codes LEFT JOIN lk ON codes.normalized_code = lk.alias
 """)
 
-COUNTRY_NAME_VARIANTS_SQL = with_models(f"""
+COUNTRY_NAME_VARIANTS_SQL = over_models(f"""
 , lk AS ({_PRIORITY_LOOKUP}),
 r AS (SELECT source_table, raw_name, coalesce(lk.iso3_code, {norm('raw_code')}) AS resolved_code
       FROM ({_RAW_CODES}) c LEFT JOIN lk ON {norm('c.raw_code')} = lk.alias)
@@ -276,7 +165,7 @@ SELECT resolved_code, raw_name, count(*) AS row_count, CAST(count(DISTINCT sourc
 FROM r WHERE resolved_code IS NOT NULL AND resolved_code <> '' GROUP BY 1, 2
 """)
 
-FACT_KEY_FANOUT_SQL = with_models("""
+FACT_KEY_FANOUT_SQL = over_models("""
 , u AS (SELECT cc AS country_code, yr AS year, count(*) AS n FROM f_u GROUP BY 1, 2),
 c AS (SELECT cc AS country_code, yr AS year, count(*) AS n FROM f_c GROUP BY 1, 2),
 j AS (SELECT coalesce(u.country_code, c.country_code) AS country_code, coalesce(u.year, c.year) AS year,
@@ -295,7 +184,7 @@ _PERIOD_FORMAT = """CASE WHEN period IS NULL THEN 'null'
   WHEN regexp_full_match(period, '[0-9]{4}M(0[1-9]|1[0-2])') THEN 'monthly'
   ELSE 'other' END"""
 
-INDICATOR_PERIOD_MIX_SQL = with_models(f"""
+INDICATOR_PERIOD_MIX_SQL = over_models(f"""
 , raw AS (SELECT 'cpi_indice' AS source_table, {_PERIOD_FORMAT} AS period_format, count(*) AS raw_rows FROM cpi_indice GROUP BY 1, 2
           UNION ALL SELECT 'desempleo', {_PERIOD_FORMAT}, count(*) FROM desempleo GROUP BY 1, 2),
 staged AS (SELECT 'cpi_indice' AS source_table, {_PERIOD_FORMAT} AS period_format, count(*) AS staged_rows FROM stg_cpi_p GROUP BY 1, 2
@@ -308,7 +197,7 @@ _IND_ROWS = """
 ind AS (SELECT 'cpi' AS indicator, country_code, year, cpi_value AS value, loaded_at FROM stg_cpi
         UNION ALL SELECT 'unemployment', country_code, year, unemployment_rate, loaded_at FROM stg_unemployment)"""
 
-INDICATOR_REVISIONS_SQL = with_models(f"""
+INDICATOR_REVISIONS_SQL = over_models(f"""
 , {_IND_ROWS.strip()}
 SELECT indicator, country_code, year, count(DISTINCT (loaded_at, value)) AS versions,
   count(DISTINCT value) AS distinct_values, min(loaded_at) AS first_loaded_at,
@@ -316,7 +205,7 @@ SELECT indicator, country_code, year, count(DISTINCT (loaded_at, value)) AS vers
 FROM ind GROUP BY 1, 2, 3 HAVING count(DISTINCT value) >= 2
 """)
 
-INDICATOR_COVERAGE_SQL = with_models(f"""
+INDICATOR_COVERAGE_SQL = over_models(f"""
 , {_IND_ROWS.strip()},
 k AS (SELECT indicator, country_code, TRY_CAST(year AS INTEGER) AS y FROM ind
       WHERE country_code IS NOT NULL AND TRY_CAST(year AS INTEGER) IS NOT NULL)
@@ -326,7 +215,7 @@ SELECT indicator, country_code, min(y) AS first_year, max(y) AS last_year,
 FROM k GROUP BY 1, 2
 """)
 
-CPI_YEAR_GAPS_SQL = with_models("""
+CPI_YEAR_GAPS_SQL = over_models("""
 , y AS (SELECT DISTINCT country_code, TRY_CAST(year AS INTEGER) AS y FROM stg_cpi
         WHERE country_code IS NOT NULL AND TRY_CAST(year AS INTEGER) IS NOT NULL),
 n AS (SELECT country_code, y, lead(y) OVER (PARTITION BY country_code ORDER BY y) AS nx FROM y)
@@ -337,14 +226,14 @@ FROM n WHERE nx - y > 1
 
 # --- projects -----------------------------------------------------------------
 
-APPROVAL_MONTH_SEASONALITY_SQL = with_models(f"""
+APPROVAL_MONTH_SEASONALITY_SQL = over_models(f"""
 , m AS (SELECT CAST(month(approval_date) AS INTEGER) AS month, count(*) AS projects,
           count(*) FILTER (WHERE status = {ACTIVE}) AS active, sum(total_cost_usd) AS total_cost_usd
         FROM stg_bid_projects WHERE approval_date IS NOT NULL GROUP BY 1)
 SELECT month, projects, active, projects / sum(projects) OVER () AS share, total_cost_usd FROM m
 """)
 
-APPROVAL_TO_SIGNATURE_LAG_SQL = with_models("""
+APPROVAL_TO_SIGNATURE_LAG_SQL = over_models("""
 , l AS (SELECT country_code, date_diff('day', CAST(approval_date AS DATE), CAST(signature_date AS DATE)) AS d
         FROM stg_bid_projects WHERE approval_date IS NOT NULL AND signature_date IS NOT NULL)
 SELECT country_code, count(*) AS signed, avg(d) AS mean_days,
@@ -352,34 +241,34 @@ SELECT country_code, count(*) AS signed, avg(d) AS mean_days,
 FROM l GROUP BY 1
 """)
 
-INVESTMENT_BY_SECTOR_YEAR_SQL = with_models("""
+INVESTMENT_BY_SECTOR_YEAR_SQL = over_models("""
 SELECT sector, approval_year, count(*) AS projects, sum(total_cost_usd) AS total_cost_usd,
   count(DISTINCT country_code) AS countries
 FROM stg_bid_projects WHERE length(approval_year) = 4 GROUP BY 1, 2
 """)
 
-TOP_COUNTRIES_BY_INVESTMENT_SQL = with_models("""
+TOP_COUNTRIES_BY_INVESTMENT_SQL = over_models("""
 SELECT * FROM (
   SELECT approval_year, country_code, total_investment_bid,
     CAST(rank() OVER (PARTITION BY approval_year ORDER BY total_investment_bid DESC NULLS LAST) AS INTEGER) AS rank
   FROM project_rollup) WHERE rank <= 10
 """)
 
-PROJECT_STATUS_BREAKDOWN_SQL = with_models(f"""
+PROJECT_STATUS_BREAKDOWN_SQL = over_models(f"""
 , s AS (SELECT country_code, status, count(*) AS projects FROM stg_bid_projects GROUP BY 1, 2)
 SELECT country_code, status, projects, coalesce(status = {ACTIVE}, false) AS is_active,
   projects / sum(projects) OVER (PARTITION BY country_code) AS share
 FROM s
 """)
 
-TOP_PROJECTS_BY_COST_SQL = with_models("""
+TOP_PROJECTS_BY_COST_SQL = over_models("""
 SELECT * FROM (
   SELECT country_code, project_id, project_name, total_cost_usd,
     CAST(rank() OVER (PARTITION BY country_code ORDER BY total_cost_usd DESC) AS INTEGER) AS rank
   FROM stg_bid_projects) WHERE rank <= 5
 """)
 
-SECTOR_CONCENTRATION_SQL = with_models("""
+SECTOR_CONCENTRATION_SQL = over_models("""
 , s AS (SELECT country_code, sector, sum(total_cost_usd) AS cost FROM stg_bid_projects
         WHERE total_cost_usd > 0 GROUP BY 1, 2),
 t AS (SELECT *, sum(cost) OVER (PARTITION BY country_code) AS total,
@@ -389,7 +278,7 @@ SELECT country_code, count(*) AS sectors, any_value(total) AS total_cost_usd,
 FROM t GROUP BY 1
 """)
 
-LOCAL_COUNTERPART_RATIO_SQL = with_models("""
+LOCAL_COUNTERPART_RATIO_SQL = over_models("""
 SELECT country_code, operation_type, count(*) AS projects, sum(local_counterpart_usd) AS local_usd,
   sum(total_cost_usd) AS cost_usd, sum(local_counterpart_usd) / sum(total_cost_usd) AS ratio
 FROM stg_bid_projects
@@ -397,7 +286,7 @@ WHERE local_counterpart_usd IS NOT NULL AND total_cost_usd IS NOT NULL AND total
 GROUP BY 1, 2
 """)
 
-CUMULATIVE_INVESTMENT_SQL = with_models("""
+CUMULATIVE_INVESTMENT_SQL = over_models("""
 , y AS (SELECT country_code, TRY_CAST(approval_year AS INTEGER) AS approval_year,
           sum(coalesce(total_investment_bid, 0)) AS year_total, sum(total_projects_bid) AS p
         FROM project_rollup WHERE TRY_CAST(approval_year AS INTEGER) IS NOT NULL GROUP BY 1, 2)
@@ -407,14 +296,14 @@ SELECT country_code, approval_year, year_total,
 FROM y
 """)
 
-INVESTMENT_SHARE_BY_COUNTRY_SQL = with_models("""
+INVESTMENT_SHARE_BY_COUNTRY_SQL = over_models("""
 SELECT approval_year, country_code, total_investment_bid,
   CASE WHEN sum(total_investment_bid) OVER (PARTITION BY approval_year) <> 0
        THEN total_investment_bid / sum(total_investment_bid) OVER (PARTITION BY approval_year) END AS share
 FROM project_rollup WHERE total_investment_bid IS NOT NULL
 """)
 
-OPERATION_TYPE_MIX_BY_DECADE_SQL = with_models("""
+OPERATION_TYPE_MIX_BY_DECADE_SQL = over_models("""
 , k AS (SELECT CAST(floor(TRY_CAST(approval_year AS INTEGER) / 10) * 10 AS INTEGER) AS decade,
           coalesce(operation_type, '(none)') AS operation_type, total_cost_usd
         FROM stg_bid_projects WHERE TRY_CAST(approval_year AS INTEGER) IS NOT NULL)
@@ -423,7 +312,7 @@ UNION ALL
 SELECT decade, NULL, count(*), sum(total_cost_usd) FROM k GROUP BY 1
 """)
 
-PROJECTS_WITHOUT_INDICATORS_SQL = with_models(f"""
+PROJECTS_WITHOUT_INDICATORS_SQL = over_models(f"""
 SELECT p.country_code, p.approval_year, p.total_projects_bid, p.total_investment_bid,
   p.country_code IN (SELECT {norm('country_code')} FROM dim_countries) AS mapped
 FROM project_rollup p
@@ -431,20 +320,20 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_financial_indicators f
                   WHERE {norm('f.country_code')} = p.country_code AND {norm('f.year')} = p.approval_year)
 """)
 
-INDICATORS_WITHOUT_PROJECTS_SQL = with_models("""
+INDICATORS_WITHOUT_PROJECTS_SQL = over_models("""
 SELECT country_code, year, count(*) AS fact_rows, bool_or(unemployment_rate IS NOT NULL) AS has_unemployment,
   bool_or(cpi_value IS NOT NULL) AS has_cpi
 FROM mart_country_financial_risk WHERE total_projects_bid IS NULL GROUP BY 1, 2
 """)
 
-RISK_INDEX_COMPONENTS_SQL = with_models("""
+RISK_INDEX_COMPONENTS_SQL = over_models("""
 SELECT country_code, year, unemployment_rate, cpi_value, simple_risk_index,
   coalesce(unemployment_rate, 0) * 0.4 AS unemployment_part, (coalesce(cpi_value, 0) / 100) * 0.6 AS cpi_part,
   (unemployment_rate IS NULL OR cpi_value IS NULL) AS missing_input, count(*) AS copies
 FROM mart_country_financial_risk GROUP BY 1, 2, 3, 4, 5
 """)
 
-RISK_RANKING_BY_YEAR_SQL = with_models("""
+RISK_RANKING_BY_YEAR_SQL = over_models("""
 , r AS (SELECT year, country_code, max(simple_risk_index) AS risk, count(*) AS rows
         FROM mart_country_financial_risk GROUP BY 1, 2)
 SELECT year, country_code, risk, rows,
@@ -453,7 +342,7 @@ SELECT year, country_code, risk, rows,
 FROM r
 """)
 
-COUNTRY_YEAR_PANEL_SQL = with_models(f"""
+COUNTRY_YEAR_PANEL_SQL = over_models(f"""
 , keys AS (SELECT DISTINCT f.country_code, f.year, d.country_name FROM fact_financial_indicators f
            JOIN (SELECT {norm('country_code')} AS cc, country_name FROM dim_countries) d ON f.country_code = d.cc),
 u AS (SELECT cc, yr, avg(unemployment_rate) AS r FROM f_u GROUP BY 1, 2),
@@ -478,14 +367,14 @@ u_annual AS (SELECT country_code, TRY_CAST(year AS INTEGER) AS year, avg(unemplo
              FROM stg_unemployment WHERE country_code IS NOT NULL AND TRY_CAST(year AS INTEGER) IS NOT NULL
              GROUP BY 1, 2)"""
 
-INFLATION_VOLATILITY_SQL = with_models("""
+INFLATION_VOLATILITY_SQL = over_models("""
 SELECT country_code, count(*) AS observations, avg(inflacion_anual_pct) AS mean_pct,
   stddev_samp(inflacion_anual_pct) AS stddev_pct, min(inflacion_anual_pct) AS min_pct,
   max(inflacion_anual_pct) AS max_pct
 FROM mart_annual_inflation WHERE inflacion_anual_pct IS NOT NULL GROUP BY 1
 """)
 
-ROLLING_INFLATION_3Y_SQL = with_models("""
+ROLLING_INFLATION_3Y_SQL = over_models("""
 , y AS (SELECT country_code, TRY_CAST(year AS INTEGER) AS year, sum(inflacion_anual_pct) AS s,
           count(inflacion_anual_pct) AS c, count(*) AS n
         FROM mart_annual_inflation WHERE TRY_CAST(year AS INTEGER) IS NOT NULL GROUP BY 1, 2)
@@ -495,7 +384,7 @@ SELECT country_code, year,
 FROM y WINDOW w AS (PARTITION BY country_code ORDER BY year RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
 """)
 
-UNEMPLOYMENT_CHANGE_SQL = with_models(f"""
+UNEMPLOYMENT_CHANGE_SQL = over_models(f"""
 , {_ANNUAL.strip()},
 l AS (SELECT country_code, year, rate, lag(year) OVER w AS prev_year, lag(rate) OVER w AS prev_rate
       FROM u_annual WINDOW w AS (PARTITION BY country_code ORDER BY year))
@@ -503,14 +392,14 @@ SELECT country_code, year, rate, prev_year, prev_rate, rate - prev_rate AS chang
   year - prev_year AS years_between FROM l
 """)
 
-CPI_REBASED_SQL = with_models(f"""
+CPI_REBASED_SQL = over_models(f"""
 , {_ANNUAL.strip()},
 b AS (SELECT country_code, level AS base FROM cpi_annual WHERE year = 2015 AND level > 0)
 SELECT a.country_code, a.year, a.level AS cpi_level, 100 * a.level / b.base AS cpi_index
 FROM cpi_annual a JOIN b ON a.country_code = b.country_code
 """)
 
-UNEMPLOYMENT_CPI_CORRELATION_SQL = with_models(f"""
+UNEMPLOYMENT_CPI_CORRELATION_SQL = over_models(f"""
 , {_ANNUAL.strip()},
 p AS (SELECT u.country_code, u.rate, c.level FROM u_annual u JOIN cpi_annual c
       ON u.country_code = c.country_code AND u.year = c.year)
@@ -519,7 +408,7 @@ SELECT country_code, count(*) AS paired_years,
 FROM p GROUP BY 1
 """)
 
-LATEST_INDICATOR_VALUES_SQL = with_models(f"""
+LATEST_INDICATOR_VALUES_SQL = over_models(f"""
 , {_IND_ROWS.strip()},
 y AS (SELECT indicator, country_code, TRY_CAST(year AS INTEGER) AS y, avg(value) AS v, count(*) AS n,
         max(loaded_at) AS l FROM ind
@@ -529,7 +418,7 @@ SELECT indicator, country_code, max(y) AS latest_year, arg_max(v, y) AS value, a
 FROM y GROUP BY 1, 2
 """)
 
-HIGH_INFLATION_YEARS_SQL = with_models("""
+HIGH_INFLATION_YEARS_SQL = over_models("""
 , y AS (SELECT country_code, TRY_CAST(year AS INTEGER) AS year, max(inflacion_anual_pct) AS pct
         FROM inflation_all WHERE TRY_CAST(year AS INTEGER) IS NOT NULL GROUP BY 1, 2
         HAVING max(inflacion_anual_pct) >= 50.0),
@@ -537,7 +426,7 @@ g AS (SELECT *, year - row_number() OVER (PARTITION BY country_code ORDER BY yea
 SELECT country_code, year, pct, min(year) OVER (PARTITION BY country_code, island) AS run_start FROM g
 """)
 
-CPI_TREND_FORECAST_SQL = with_models(f"""
+CPI_TREND_FORECAST_SQL = over_models(f"""
 , {_ANNUAL.strip()},
 k AS (SELECT country_code, CAST(year AS DOUBLE) AS x, ln(level) AS y FROM cpi_annual
       WHERE level > 0 AND year BETWEEN 2011 AND 2025),
@@ -548,7 +437,7 @@ SELECT country_code, years_used, slope, exp(my + slope * (2026.0 - mx)) AS forec
 FROM f WHERE years_used >= 3
 """)
 
-PROJECT_NAME_TERMS_SQL = with_models("""
+PROJECT_NAME_TERMS_SQL = over_models("""
 , w0 AS (SELECT row_number() OVER () AS rid, project_name FROM stg_bid_projects WHERE project_name IS NOT NULL),
 w AS (SELECT rid, lower(unnest(regexp_extract_all(project_name, '\\p{L}+'))) AS word FROM w0),
 t AS (SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS projects FROM w GROUP BY 1),
@@ -637,30 +526,11 @@ def _coverage(field: str) -> str:
 DOCUMENT_FIELD_COVERAGE_SQL = (f"WITH {_WINNERS.strip()}\n"
                                + "\nUNION ALL\n".join(_coverage(f) for f in _FIELDS))
 
-STG_CURRENT_PROJECTS_SQL = f"""WITH {_WINNERS.strip()},
-mapping AS (SELECT DISTINCT bid_code, iso3_code, country_name FROM country_crosswalk),
-p_src AS (
-  SELECT *, {norm('cntry_cd')} AS k FROM upsert_projects
-  WHERE {fix('totl_cost_orig')} IS NOT NULL AND cntry_cd IS NOT NULL
-    AND {norm('cntry_cd')} NOT IN ('NULL', 'NA', '', 'CNTRY_CD'))
-SELECT p.doc_id, p.oper_num AS project_id, p.oper_nm AS project_name,
-  CASE WHEN p.apprvl_dt LIKE '%/%' THEN split_part(p.apprvl_dt, '/', 3)
-       ELSE CAST(year({ts('p.apprvl_dt')}) AS VARCHAR) END AS approval_year,
-  {ts('p.apprvl_dt')} AS approval_date, {ts('p.sign_dt')} AS signature_date,
-  coalesce(m.iso3_code, p.k) AS country_code, coalesce(m.country_name, p.cntry_nm) AS country_name,
-  p.publc_sts_nm AS status, p.sector_nm AS sector, p.subsector_nm AS subsector,
-  p.opertyp_nm AS operation_type, {num('p.orig_apprvd_useq_amnt')} AS amount_approved_usd,
-  {fix('p.totl_cost_orig')} AS total_cost_usd, {num('p.loc_cntrprt')} AS local_counterpart_usd,
-  p.envmntl_clssfctn_cd AS environmental_category, p.sts_cd AS status_code,
-  p._airbyte_extracted_at AS loaded_at
-FROM p_src p LEFT JOIN mapping m ON p.k = {norm('m.bid_code')}
-"""
-
 REJECTED_ROW_REASONS_SQL = REJECTED_ROWS_SUMMARY_SQL.replace(
     "SELECT source_table, reason, count(*) AS row_count FROM r WHERE reason IS NOT NULL GROUP BY 1, 2",
     "SELECT source_table, reason FROM r WHERE reason IS NOT NULL")
 
-COUNTRY_PROFILE_SQL = with_models(f"""
+COUNTRY_PROFILE_SQL = over_models(f"""
 , {_IND_ROWS.strip()},
 y AS (SELECT indicator, country_code, TRY_CAST(year AS INTEGER) AS y, avg(value) AS v FROM ind
       WHERE country_code IS NOT NULL AND TRY_CAST(year AS INTEGER) IS NOT NULL GROUP BY 1, 2, 3),
@@ -705,18 +575,6 @@ LAND_CPI_FILES_SQL = _land_sql("cpi_indice", ["country_name", "iso", "period", "
 LAND_UNEMPLOYMENT_FILES_SQL = _land_sql("desempleo",
                                         ["country", "isoalpha3", "period", "date", "value"])
 
-BUILD_ALL_MODELS_SQL = with_models("""
-SELECT 'stg_country_mapping' AS model, count(*) AS row_count FROM mapping
-UNION ALL SELECT 'stg_bid_projects', count(*) FROM stg_bid_projects
-UNION ALL SELECT 'stg_cpi', count(*) FROM stg_cpi
-UNION ALL SELECT 'stg_unemployment', count(*) FROM stg_unemployment
-UNION ALL SELECT 'dim_countries', count(*) FROM dim_countries
-UNION ALL SELECT 'fact_financial_indicators', count(*) FROM fact_financial_indicators
-UNION ALL SELECT 'mart_annual_inflation', count(*) FROM mart_annual_inflation
-UNION ALL SELECT 'mart_country_financial_risk', count(*) FROM mart_country_financial_risk
-""")
-
-STREAM_PROJECT_ROLLUP_SQL = PROJECT_ROLLUP_SQL
 STREAM_UPSERT_PROJECTS_SQL = UPSERT_PROJECTS_SQL
 STREAM_LAND_INDICATOR_FILES_SQL = (
     "SELECT 'cpi_indice' AS feed, file_name, line_no, country_name AS name, iso AS code, period, "
@@ -745,20 +603,3 @@ SELECT st AS node_type, sv AS node_value, min(dv) FILTER (WHERE dt = 'code') AS
   count(*) AS component_size
 FROM reach GROUP BY st, sv
 """
-
-NEAR_DUPLICATE_PROJECT_NAMES_SQL = r"""
-WITH p AS (
-  SELECT oper_num AS project_id, oper_nm AS project_name, cntry_cd AS country_code,
-    list_sort(list_transform(regexp_extract_all(oper_nm, '\p{L}+'), lambda w: lower(w))) AS bag
-  FROM proyectos_bid),
-named AS (SELECT * FROM p WHERE project_name IS NOT NULL AND project_id IS NOT NULL AND len(bag) > 0),
-d AS (SELECT project_id, bag, unnest(range(1, len(bag) + 1)) AS i FROM named WHERE len(bag) >= 4),
-k AS (SELECT project_id, bag AS key FROM named
-      UNION SELECT project_id, list_concat(bag[1:i - 1], bag[i + 1:]) FROM d),
-pairs AS (SELECT DISTINCT a.project_id, b.project_id AS other FROM k a JOIN k b
-          ON a.key = b.key AND a.project_id <> b.project_id),
-best AS (SELECT project_id, min(other) AS duplicate_of FROM pairs GROUP BY 1)
-SELECT b.project_id, x.project_name, x.country_code, b.duplicate_of,
-  y.project_name AS duplicate_name, y.country_code AS duplicate_country_code
-FROM best b JOIN p x ON x.project_id = b.project_id JOIN p y ON y.project_id = b.duplicate_of
-"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,6 +70,11 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stable_dir(spark: SparkSession, label: str, source: str) -> str:
+    """The same folder below the scratch root for every run over ``source``."""
+    return f"{scratch_root(spark)}/{label}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the scratch root for one run."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"

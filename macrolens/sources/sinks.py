@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-POINTER = "_current"
+POINTER = "pointers"
+POINTER_SCHEMA = "number bigint, release string"
 
 
 def materialize_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -41,19 +44,48 @@ def write_release_table(df: DataFrame, root: str, release: str, table: str) -> D
     return materialize_table(df, release_path(root, release, table))
 
 
+def _pointers(root: str) -> str:
+    return f"{root.rstrip('/')}/{POINTER}"
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def publish_release(spark: SparkSession, root: str, release: str) -> None:
-    """Make ``release`` current by writing the pointer (one tiny file)."""
-    (spark.createDataFrame([(release,)], "release string").coalesce(1)
-     .write.mode("overwrite").json(f"{root.rstrip('/')}/{POINTER}"))
+    """Make ``release`` current by adding a pointer file with the next number.
 
+    Nothing is deleted or overwritten: until the new file is complete, readers
+    see the release before.
+    """
+    last = _last_pointer(spark, root)
+    (spark.createDataFrame([(last[0] + 1 if last else 1, release)], POINTER_SCHEMA).coalesce(1)
+     .write.mode("append").json(_pointers(root)))
 
-def current_release(spark: SparkSession, root: str) -> str | None:
-    """The release named by the pointer, or None if nothing was published."""
+
+def _last_pointer(spark: SparkSession, root: str) -> tuple[int, str] | None:
     try:
-        rows = spark.read.schema("release string").json(f"{root.rstrip('/')}/{POINTER}").take(1)
-    except Exception:
-        return None
-    return rows[0]["release"] if rows else None
+        pointers = spark.read.schema(POINTER_SCHEMA).option("mode", "FAILFAST").json(_pointers(root))
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
+    last = pointers.agg(F.max(F.struct("number", "release")).alias("last"),
+                        F.count_if(F.col("number").isNull() | F.col("release").isNull())
+                        .alias("broken")).first()
+    if last["broken"] or last["last"] is None:
+        raise ValueError(f"a release pointer under {root} cannot be read")
+    return tuple(last["last"])
+
+
+def current_release(spark: SparkSession, root: str) -> str | None:
+    """The release published last, or None if nothing was ever published.
+
+    A pointer that is there but cannot be read is an error, never a first run.
+    """
+    last = _last_pointer(spark, root)
+    return last[1] if last else None
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -14,11 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.session import fresh_dir
+from macrolens.session import stable_dir
 from macrolens.sources import sinks
 from macrolens.sources.csv_lines import FEEDS, land_all_feeds
 from macrolens.sources.raw import LOAD_TIME, RAW_SCHEMAS
-from macrolens.streaming.common import read_stream, run_to_completion
+from macrolens.streaming.common import read_stream, run_to_completion, table_path
 
 GENERIC_FIELDS = ["name", "code", "period", "date", "value"]
 
@@ -63,9 +63,8 @@ def read_landed_feeds(spark: SparkSession, out_root: str) -> DataFrame:
 
 def stream_land_indicator_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the export lines into both raw feed tables and return them."""
-    work = fresh_dir(spark, "stream-landing")
-    query = start_landing_stream(spark, source_dir,
-                                 f"{work}/out", f"{work}/checkpoint",
-                                glob="indicator_csv.parquet")
+    work = stable_dir(spark, "stream-landing", source_dir)
+    query = start_landing_stream(spark, table_path(source_dir, "indicator_csv"),
+                                 f"{work}/out", f"{work}/checkpoint")
     run_to_completion(query)
     return read_landed_feeds(spark, f"{work}/out")

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from macrolens.operators.countries import stg_country_mapping
 from macrolens.operators.marts import ROLLUP_COLUMNS, project_rollup
 from macrolens.operators.staging import stage_projects
-from macrolens.session import fresh_dir
+from macrolens.session import stable_dir
 from macrolens.sources import sinks
 from macrolens.sources.raw import RAW_SCHEMAS, read_raw
-from macrolens.streaming.common import read_stream, run_to_completion
+from macrolens.streaming.common import read_stream, run_to_completion, table_path
 
 TABLE = "project_rollup"
 
@@ -49,10 +49,9 @@ def start_rollup_stream(spark: SparkSession, folder: str, crosswalk: DataFrame,
 def stream_project_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landed project table through the rollup and return the
     published result once all input is processed."""
-    work = fresh_dir(spark, "stream-rollup")
-    query = start_rollup_stream(spark, source_dir,
+    work = stable_dir(spark, "stream-rollup", source_dir)
+    query = start_rollup_stream(spark, table_path(source_dir, "proyectos_bid"),
                                 read_raw(spark, source_dir, "country_crosswalk"),
-                                f"{work}/out", f"{work}/checkpoint",
-                                glob="proyectos_bid.parquet")
+                                f"{work}/out", f"{work}/checkpoint")
     run_to_completion(query)
     return sinks.read_published(spark, f"{work}/out", TABLE)

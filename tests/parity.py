@@ -9,6 +9,9 @@ from decimal import Decimal
 
 import duckdb
 
+from macrolens.operators import staging
+from macrolens.plans.context import Models
+
 RAW_TABLES = ["proyectos_bid", "cpi_indice", "desempleo", "country_crosswalk",
               "project_documents", "indicator_csv"]
 
@@ -24,6 +27,28 @@ def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def add_models(con: duckdb.DuckDBPyConnection, spark, source_dir: str) -> duckdb.DuckDBPyConnection:
+    """Give the statements of reports the models they read."""
+    m = Models(spark, source_dir)
+    period = {"carry": ["period"]}
+    tables = {
+        "mapping": m.mapping, "stg_bid_projects": m.stg_projects, "stg_cpi": m.stg_cpi,
+        "stg_unemployment": m.stg_unemployment, "dim_countries": m.dim,
+        "fact_financial_indicators": m.fact, "project_rollup": m.rollup,
+        "mart_country_financial_risk": m.risk, "mart_annual_inflation": m.inflation(),
+        "inflation_all": m.inflation(years=10_000),
+        "stg_cpi_p": staging.stage_cpi(m.raw("cpi_indice"), m.mapping, **period),
+        "stg_unemployment_p": staging.stage_unemployment(m.raw("desempleo"), m.mapping, **period)}
+    for name, df in tables.items():
+        con.register(f"{name}_rows", df.toArrow())
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM {name}_rows")
+    for name, table, value in (("f_u", "stg_unemployment", "unemployment_rate"),
+                               ("f_c", "stg_cpi", "cpi_value")):
+        con.execute(f"CREATE VIEW {name} AS SELECT upper(trim(country_code)) AS cc, "
+                    f"upper(trim(year)) AS yr, {value} FROM {table} WHERE country_code IS NOT NULL")
+    return con
+
+
 def _plain(v):
     if isinstance(v, Decimal):
         return float(v)

@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 
 from macrolens.functions.text import UNICODE_SPACES
-from macrolens.operators import similarity
+from macrolens.operators import graph, similarity
 from macrolens.plans import matching
 from macrolens.plans.context import Models
 
@@ -48,25 +48,30 @@ def test_near_duplicates_match_brute_force(spark):
     # Made-up project names.
     names = {
         "P1": "Agua potable rural Norte", "P2": "Agua potable rural Sur",
-        "P3": "Rural agua potable Norte", "P4": "Programa de salud",
-        "P5": "Programa de salud", "P6": "Carreteras y puentes del valle central",
-        "P7": "Carreteras puentes del valle central", "P8": "Energía solar", "P9": None,
+        "P3": "Rural agua potable Norte", "P4": "Programa de salud", "P5": "Programa de salud",
+        "P6": "Carreteras y puentes del valle central", "P7": "Carreteras puentes del valle central",
+        "P8": "Energía solar", "P9": None, "Q1": "Agua Potable Rural", "Q2": "Agua Potable Urbana",
+        "Q3": "salud", "Q4": "Salud", "Q5": "agua", "Q6": "1234",
     }
     df = spark.createDataFrame([(k, v, "XX") for k, v in names.items()],
                                "project_id string, project_name string, country_code string")
-    def bag(s):
-        return sorted(w.lower() for w in re.findall(r"[^\W\d_]+", s))
 
     def keys(s):
-        b = bag(s)
-        out = {tuple(b)}
-        if len(b) >= 4:
-            out |= {tuple(b[:i] + b[i + 1:]) for i in range(len(b))}
-        return out
-    want = {}
-    for a, sa in names.items():
-        partners = [b for b, sb in names.items() if b != a and sa and sb and keys(sa) & keys(sb)]
-        if partners and sa:
-            want[a] = min(partners)
-    got = {r["project_id"]: r["duplicate_of"] for r in similarity.near_duplicate_pairs(df).collect()}
-    assert got == want
+        b = sorted(w.lower() for w in re.findall(r"[^\W\d_]+", s or ""))
+        return {tuple(b), *(tuple(b[:i] + b[i + 1:]) for i in range(len(b)))} - {()}
+    want = {(a, b) for a in names for b in names if a != b and keys(names[a]) & keys(names[b])}
+    groups = defaultdict(set)
+    for r in similarity.near_duplicate_groups(df).collect():
+        groups[r["group_id"], r["projects"], r["first_project"]].add(r["project_id"])
+    assert {(a, b) for g in groups.values() for a in g for b in g if a != b} == want
+    assert all(len(g) == n > 1 and min(g) == first for (_, n, first), g in groups.items())
+
+
+def test_long_chain_of_codes_is_one_identity(spark):
+    # Code i and code i + 1 share a name: 500 codes in one chain.
+    edges = spark.range(500).selectExpr(
+        "explode(array(id, id + 1)) as c", "format_string('N%04d', id) as name").selectExpr(
+        "format_string('C%04d', c) as code", "name")
+    codes, names = graph.connected_components(edges)
+    assert [tuple(r) for r in codes.groupBy("component").count().collect()] == [("C0000", 501)]
+    assert names.where("component = 'C0000'").count() == 500
