@@ -10,14 +10,15 @@ that becomes current only after every model is written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macrolens.operators import documents as docs
 from macrolens.operators import marts, quality, staging
 from macrolens.operators.countries import stg_country_mapping
-from macrolens.session import fresh_dir
+from macrolens.session import stable_dir
 from macrolens.sources import sinks
-from macrolens.sources.csv_lines import land_feed
-from macrolens.sources.raw import CPI_FIELDS, LOAD_TIME, UNEMPLOYMENT_FIELDS, read_raw
+from macrolens.sources.csv_lines import FEEDS, land_feed
+from macrolens.sources.raw import LOAD_TIME, read_raw
 from macrolens.plans.context import DEFAULT_AS_OF
 
 RAW_FEEDS = ["proyectos_bid", "cpi_indice", "desempleo"]
@@ -27,8 +28,10 @@ MODEL_NAMES = ["stg_country_mapping", "stg_bid_projects", "stg_cpi", "stg_unempl
 
 
 def build_models(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-                 as_of: str | None = DEFAULT_AS_OF, strict: bool = True) -> dict[str, DataFrame]:
-    """Audit the raw tables, then build and publish the eight models.
+                 as_of: str | None = DEFAULT_AS_OF, strict: bool = True,
+                 audited: bool = False) -> dict[str, DataFrame]:
+    """Audit the raw tables unless they are ``audited``, then build and publish
+    the eight models.
 
     ``tables`` holds the raw ``proyectos_bid``, ``cpi_indice``, ``desempleo``
     and ``country_crosswalk``.  Raises :class:`quality.DataQualityError`
@@ -38,7 +41,8 @@ def build_models(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
     the published models by name.  The raw rows each staging model drops
     are written beside them as ``quarantine_<source>`` with their reason.
     """
-    quality.quality_gate(quality.audit_sources({t: tables[t] for t in RAW_FEEDS}))
+    if not audited:
+        quality.quality_gate(quality.audit_sources({t: tables[t] for t in RAW_FEEDS}))
     release = sinks.new_release_id()
 
     def write(df: DataFrame, name: str) -> DataFrame:
@@ -74,10 +78,14 @@ def model_row_counts(spark: SparkSession, models: dict[str, DataFrame]) -> DataF
 
 
 def build_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Audit, build and publish all eight models from a source folder into a
-    new folder below the shared scratch root; returns row counts per model."""
+    """Audit, build and publish all eight models from a source folder; returns
+    row counts per model.
+
+    They lie below the shared scratch root in a folder of their own for each
+    source folder, where every run replaces the release before.
+    """
     tables = {t: read_raw(spark, source_dir, t) for t in RAW_FEEDS + ["country_crosswalk"]}
-    out_root = fresh_dir(spark, "models")
+    out_root = stable_dir(spark, "models", source_dir)
     return model_row_counts(spark, build_models(spark, tables, out_root))
 
 
@@ -85,58 +93,49 @@ def land_sources(spark: SparkSession, changes: DataFrame, lines: DataFrame,
                  out_root: str) -> dict[str, DataFrame]:
     """Land the document change log and the CSV export lines as raw tables.
 
-    Writes the flat document versions, the current projects (as the raw
-    project table), both raw indicator tables and their quarantines, and
-    returns the landed tables read back.
+    Publishes as one release of ``out_root``: the flat document versions, the
+    current projects (as the raw project table), both raw indicator tables and
+    the quarantines.  Current documents without a project id or a country code
+    are quarantined too.  Returns the landed tables read back.
     """
-    landed_docs, bad_docs = docs.land_documents(changes)
-    current = docs.as_project_rows(docs.upsert_projects(changes)).drop("doc_id")
-    cpi, bad_cpi = land_feed(lines, "cpi_indice")
-    unemployment, bad_unemployment = land_feed(lines, "desempleo")
-    base = f"{out_root.rstrip('/')}/landing"
-    out = {
-        "project_documents_flat": sinks.materialize_table(landed_docs, f"{base}/project_documents_flat"),
-        "proyectos_bid": sinks.materialize_table(current, f"{base}/proyectos_bid"),
-        "cpi_indice": sinks.materialize_table(cpi.select(*CPI_FIELDS, LOAD_TIME),
-                                              f"{base}/cpi_indice"),
-        "desempleo": sinks.materialize_table(unemployment.select(*UNEMPLOYMENT_FIELDS, LOAD_TIME),
-                                             f"{base}/desempleo"),
-    }
-    for name, bad in [("documents", bad_docs), ("cpi_indice", bad_cpi),
-                      ("desempleo", bad_unemployment)]:
-        out[f"quarantine_{name}"] = sinks.materialize_table(bad, f"{base}/quarantine/{name}")
+    versions, bad_versions = docs.land_documents(changes)
+    release = sinks.new_release_id()
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return sinks.write_release_table(df, out_root, release, name)
+
+    current = write(docs.upsert_projects(changes), "current_documents")
+    complete = F.col("oper_num").isNotNull() & F.col("cntry_cd").isNotNull()
+    out = {"project_documents_flat": write(versions, "project_documents_flat"),
+           "quarantine_documents": write(bad_versions, "quarantine_documents"),
+           "proyectos_bid": write(docs.as_project_rows(current.where(complete)).drop("doc_id"),
+                                  "proyectos_bid"),
+           "quarantine_projects": write(current.where(~complete), "quarantine_projects")}
+    for feed, fields in FEEDS.items():
+        landed, bad = land_feed(lines, feed)
+        out[feed] = write(landed.select(*fields, LOAD_TIME), feed)
+        out[f"quarantine_{feed}"] = write(bad, f"quarantine_{feed}")
+    sinks.publish_release(spark, out_root, release)
     return out
 
 
-def run_full_job(spark: SparkSession, source_dir: str, out_root: str | None = None,
-                 raise_on_failure: bool = False) -> DataFrame:
+def run_full_job(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Whole job from the change log and CSV exports to published models.
 
     Lands both sources, audits the landed raw tables, and builds the models
-    only if every rule passes.  Returns one row per step output: (stage,
-    table_name, row_count, detail).  A failed gate is reported in ``detail``
-    and no model is built; with ``raise_on_failure`` it raises instead.
+    only if every rule passes; otherwise those published earlier stay.  Returns
+    ``stage, name, row_count, passed``: one row per rule with its failures and,
+    if all passed, one per model with its rows.
     """
-    out_root = out_root or fresh_dir(spark, "job")
-    changes = read_raw(spark, source_dir, "project_documents")
-    lines = read_raw(spark, source_dir, "indicator_csv")
-    landed = land_sources(spark, changes, lines, out_root)
-    summary = [("land", name, df.count(), "") for name, df in landed.items()]
-    tables = {t: landed[t] for t in RAW_FEEDS}
+    out_root = out_root or stable_dir(spark, "job", source_dir)
+    tables = land_sources(spark, read_raw(spark, source_dir, "project_documents"),
+                          read_raw(spark, source_dir, "indicator_csv"), f"{out_root}/landing")
     tables["country_crosswalk"] = read_raw(spark, source_dir, "country_crosswalk")
     report = quality.audit_sources({t: tables[t] for t in RAW_FEEDS}).collect()
-    failed = [r for r in report if not r["passed"]]
-    for r in report:
-        summary.append(("audit", f"{r['table_name']}.{r['column_name']}", r["failures"],
-                        f"{r['rule']} {'passed' if r['passed'] else 'failed'}"))
-    if failed:
-        names = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}" for r in failed)
-        if raise_on_failure:
-            raise quality.DataQualityError(f"data contract failed: {names}")
-        summary.append(("gate", "", 0, f"stopped before building models: {names}"))
-    else:
-        models = build_models(spark, tables, f"{out_root}/models")
-        summary += [("build", name, models[name].count(), "published")
-                    for name in MODEL_NAMES]
+    summary = [("audit", f"{r['table_name']}.{r['column_name']}.{r['rule']}", r["failures"],
+                r["passed"]) for r in report]
+    if all(r["passed"] for r in report):
+        models = build_models(spark, tables, f"{out_root}/models", audited=True)
+        summary += [("model", name, models[name].count(), True) for name in MODEL_NAMES]
     return spark.createDataFrame(
-        summary, "stage string, table_name string, row_count bigint, detail string")
+        summary, "stage string, name string, row_count bigint, passed boolean")

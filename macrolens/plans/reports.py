@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrolens.operators import indicators, projects, quality
+from macrolens.operators import indicators, projects, quality, trends
 from macrolens.operators import staging
 from macrolens.plans.context import DEFAULT_AS_OF, Models
 
@@ -181,6 +181,13 @@ def country_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return projects.country_year_panel(m.indicator_keys, m.dim, m.stg_unemployment, m.stg_cpi, m.rollup)
 
 
+def investment_indicator_lags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investment against unemployment and inflation, zero to five years later."""
+    m = Models(spark, source_dir)
+    panel = projects.country_year_panel(m.indicator_keys, m.dim, m.stg_unemployment, m.stg_cpi, m.rollup)
+    return trends.investment_indicator_lags(m.rollup, panel)
+
+
 def country_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per crosswalk country: latest indicators, latest inflation, portfolio."""
     m = Models(spark, source_dir)

@@ -10,6 +10,7 @@ release stays current.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,20 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(release_path(root, release, table))
 
 
+def merge_published(spark: SparkSession, root: str, table: str,
+                    merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Publish ``merge(stored)`` as the new state of a stored table.
+
+    ``stored`` is None on the first run.  Readers see the old state until the new
+    one is complete.
+    """
+    stored = read_published(spark, root, table) if current_release(spark, root) else None
+    release = new_release_id()
+    merged = write_release_table(merge(stored), root, release, table)
+    publish_release(spark, root, release)
+    return merged
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows to their own folder, replacing any
     earlier attempt of the same batch, so a replayed batch never duplicates."""

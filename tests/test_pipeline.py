@@ -50,8 +50,9 @@ def test_stopped_run_leaves_previous_release_current(spark, scratch):
     assert sinks.current_release(spark, scratch) == release
 
 
-def test_full_job_reports_the_gate(spark, sf001, scratch):
-    summary = pipeline.run_full_job(spark, sf001, out_root=scratch).collect()
-    stages = {r["stage"] for r in summary}
-    assert {"land", "audit"} <= stages
-    assert ("gate" in stages) != ("build" in stages)
+def test_full_job_on_the_change_log_and_exports(spark, sf001, scratch):
+    report = pipeline.run_full_job(spark, sf001, out_root=scratch).collect()
+    audited = [r for r in report if r["stage"] == "audit"]
+    models = [r for r in report if r["stage"] == "model"]
+    assert len(audited) == 5
+    assert len(models) == (8 if all(r["passed"] for r in audited) else 0)
