@@ -111,11 +111,14 @@ def write_warc(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z")
 
         return work
 
+    # Written first: Spark then knows its size, and shuffles the pages themselves
+    # only if there are too many revisits to send to every executor.
+    revisits = save(plan_revisits(pages), "revisits")
     # A line break in a URL would end its header line.
     url = F.regexp_replace("url", r"[\r\n]+", " ").alias("url")
     rows = (pages.select("page_id", url, "html",
                          F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
-            .join(plan_revisits(pages), "page_id", "left"))
+            .join(revisits, "page_id", "left"))
     records = map_rows(rows, make, "value binary", pa.schema([("value", pa.binary())]))
     # Every record ends with two line ends, which is all the text writer adds.
     (records.select(F.col("value").cast("string")).write.option("lineSep", END.decode())
