@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each document lies in the training sequences."""
-    return pack_documents(docs, rank_file())
+    return pack_documents(docs, rank_file(), distinct=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macrolens.session import fresh_dir
 
@@ -24,6 +25,11 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(df: DataFrame) -> DataFrame:
+    """``df`` as a written table with ``row_id``, a number that each row has alone."""
+    return save(df.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]],
              schema: str, arrow: pa.Schema) -> DataFrame:
     """Run ``make()`` once per task and its function on every batch of rows.

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolens.llm.bpe import SPLIT, read_vocabulary
-from macrolens.llm.common import runs_by_key, save
-from macrolens.llm.exact_duplicates import text_digest
+from macrolens.llm.common import number_rows, runs_by_key, save
+from macrolens.llm.near_duplicates import near_duplicates
 
 SEQUENCE_TOKENS = 2048
 DOCS_PER_SHARD = 5000
@@ -86,7 +86,10 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS,
     items = save(items.select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
                               "source", "cluster"), "items")
     shards = -(-items.count() // docs_per_shard) or 1
-    shard = F.pmod(F.xxhash64("doc_id", "source", "cluster"), F.lit(shards)).alias("shard")
+    # Cluster numbers may differ between runs, so they place only rows without an id.
+    spread = F.xxhash64("doc_id", "source", "n_tokens",
+                        F.when(F.col("doc_id").isNull(), F.col("cluster")))
+    shard = F.pmod(spread, F.lit(shards)).alias("shard")
     schema = pa.schema([("sequence_id", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()),
                         ("start_token", pa.int64()), ("end_token", pa.int64())])
 
@@ -119,9 +122,22 @@ def token_counter(spark: SparkSession, rank_file: str) -> Callable[[str], Column
     return tokens
 
 
-def pack_documents(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS,
+                   distinct: bool = False) -> DataFrame:
     """``pack`` for whole documents: counts their tokens by the vocabulary in
-    ``rank_file`` and takes equal texts as duplicate clusters."""
-    tokens = token_counter(docs.sparkSession, rank_file)
-    return pack(docs.select("doc_id", "source", tokens("text").alias("n_tokens"),
-                            text_digest().alias("cluster")), capacity)
+    ``rank_file`` and takes near duplicates, linked by 80 % of their five-word
+    shingles, as duplicate clusters.  Blank texts are one cluster.
+
+    ``distinct`` tells that ``docs`` holds no near duplicates, so none are sought.
+    """
+    tokens = token_counter(docs.sparkSession, rank_file)("text").alias("n_tokens")
+    if distinct:
+        return pack(docs.select("doc_id", "source", tokens,
+                                F.lit(None).cast("long").alias("cluster")), capacity)
+    # Ids can be missing or repeated; a row's cluster depends on its text alone.
+    rows = number_rows(docs.select("doc_id", "source", "text", tokens))
+    clusters = (near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), 5, 80)
+                .select(F.col("doc_id").alias("row_id"),
+                        F.when(F.col("n_shingles") == 0, -1).otherwise(F.col("component_id"))
+                        .alias("cluster")))
+    return pack(rows.drop("text").join(clusters, "row_id"), capacity)
