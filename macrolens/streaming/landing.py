@@ -62,7 +62,11 @@ def read_landed_feeds(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_land_indicator_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the export lines into both raw feed tables and return them."""
+    """Stream the export lines into both raw feed tables and return them.
+
+    Later runs over the same folder resume from its checkpoint and read only new
+    files: add input files, never replace one under its name.
+    """
     work = stable_dir(spark, "stream-landing", source_dir)
     query = start_landing_stream(spark, table_path(source_dir, "indicator_csv"),
                                  f"{work}/out", f"{work}/checkpoint")

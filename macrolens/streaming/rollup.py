@@ -48,7 +48,11 @@ def start_rollup_stream(spark: SparkSession, folder: str, crosswalk: DataFrame,
 
 def stream_project_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landed project table through the rollup and return the
-    published result once all input is processed."""
+    published result once all input is processed.
+
+    Later runs over the same folder resume from its checkpoint and read only new
+    files: add input files, never replace one under its name.
+    """
     work = stable_dir(spark, "stream-rollup", source_dir)
     query = start_rollup_stream(spark, table_path(source_dir, "proyectos_bid"),
                                 read_raw(spark, source_dir, "country_crosswalk"),
