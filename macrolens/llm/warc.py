@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.llm.common import map_rows, save
+from macrolens.llm.common import map_rows, number_rows, save
 
 SEGMENT_BYTES = 32 * 1024
 CHUNK_BYTES = 8 * 1024
@@ -72,18 +72,32 @@ def response_records(name: str, url: str | None, date: str, payload: bytes,
             ("Content-Type", "application/http; msgtype=response" if first else None)], part)
 
 
-def plan_revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload an earlier page has too.
+def record_name(page_id: int | None, copy: int | None) -> str:
+    """Id of a page's record; ``copy`` sets apart rows that share a ``page_id`` or have none."""
+    return f"urn:page:{page_id}" + ("" if copy is None else f"/{copy}")
 
-    Payloads below ``REVISIT_BYTES`` are always stored.
+
+def plan_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(row_id, copy)`` of rows whose ``page_id`` an earlier row has too, and
+    ``(row_id, refers_to)`` of rows whose payload a page with a smaller id has too.
+
+    ``refers_to`` holds ``page_id`` and ``copy`` of that page.  Payloads below
+    ``REVISIT_BYTES`` are always stored.
     """
-    digests = save(pages.where((F.octet_length("html") >= REVISIT_BYTES)
-                               & F.col("page_id").isNotNull())
-                   .select("page_id", F.unhex(F.sha2("html", 256)).alias("digest")), "payloads")
-    first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"),
-                                          F.max("page_id").alias("top"))
-    return (digests.join(first.where("refers_to < top"), "digest")
-            .where("page_id <> refers_to").select("page_id", "refers_to").distinct())
+    digest = F.when(F.octet_length("html") >= REVISIT_BYTES, F.unhex(F.sha2("html", 256)))
+    facts = save(pages.where("page_id is not null")
+                 .select("row_id", "page_id", digest.alias("digest")), "payloads")
+    repeated = (facts.groupBy("page_id").agg(F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+                .where("first < last").drop("last"))
+    copies = save(facts.join(repeated, "page_id").where("row_id <> first")
+                  .select("row_id", F.col("row_id").alias("copy")), "copies")
+    digests = facts.where("digest is not null").join(copies, "row_id", "left")
+    first = (digests.groupBy("digest").agg(F.min(F.struct("page_id", "copy")).alias("refers_to"),
+                                           F.max("page_id").alias("top"))
+             .where("refers_to.page_id < top").drop("top"))
+    revisits = (digests.join(first, "digest").where("page_id <> refers_to.page_id")
+                .select("row_id", "refers_to"))
+    return copies, save(revisits, "revisits")
 
 
 def write_warc(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z") -> None:
@@ -96,14 +110,15 @@ def write_warc(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z")
         def work(batch):
             out = []
             for row in batch.to_pylist():
-                name, payload = f"urn:page:{row['page_id']}", (row["html"] or "").encode()
+                name = record_name(row["page_id"], row["copy"])
+                payload = (row["html"] or "").encode()
                 if row["refers_to"] is None:
                     out += response_records(name, row["url"], date, payload, row["digest"])
                 else:
                     out.append(record([
                         ("WARC-Type", "revisit"), ("WARC-Record-ID", f"<{name}>"),
                         ("WARC-Date", date), ("WARC-Target-URI", row["url"]),
-                        ("WARC-Refers-To", f"<urn:page:{row['refers_to']}>"),
+                        ("WARC-Refers-To", f"<{record_name(**row['refers_to'])}>"),
                         ("WARC-Payload-Digest", f"sha256:{row['digest']}"),
                         ("WARC-Profile", REVISIT_PROFILE),
                         ("Content-Type", "application/http; msgtype=response")], HTTP))
@@ -111,14 +126,17 @@ def write_warc(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z")
 
         return work
 
-    # Written first: Spark then knows its size, and shuffles the pages themselves
-    # only if there are too many revisits to send to every executor.
-    revisits = save(plan_revisits(pages), "revisits")
     # A line break in a URL would end its header line.
     url = F.regexp_replace("url", r"[\r\n]+", " ").alias("url")
-    rows = (pages.select("page_id", url, "html",
-                         F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
-            .join(revisits, "page_id", "left"))
+    pages = number_rows(pages.select("page_id", url, "html"))
+    # Both are written: Spark then knows their size, and shuffles the pages themselves
+    # only if there are too many revisits or copies to send to every executor.
+    copies, revisits = plan_records(pages)
+    rows = (pages.join(copies, "row_id", "left").join(revisits, "row_id", "left")
+            .select("page_id", "url", "html", "refers_to",
+                    F.when(F.col("page_id").isNull(), F.col("row_id")).otherwise(F.col("copy"))
+                    .alias("copy"),
+                    F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest")))
     records = map_rows(rows, make, "value binary", pa.schema([("value", pa.binary())]))
     # Every record ends with two line ends, which is all the text writer adds.
     (records.select(F.col("value").cast("string")).write.option("lineSep", END.decode())
@@ -230,12 +248,12 @@ def archive_round_trip(pages: DataFrame, path: str) -> DataFrame:
     write_warc(pages, path)
     number = lambda name: F.regexp_extract(name, r"urn:page:(\d+|-\d+)", 1).try_cast("long")
     read = save(reassemble(read_records(pages.sparkSession, path)).select(
-        number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "record_id", number("record_id").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"),
-        number("refers_to").alias("refers_to")), "archived")
-    stored = (read.where("record_type = 'response' and page_id is not null")
-              .select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-              .dropDuplicates(["refers_to"]))
+        number("refers_to").alias("refers_to"), F.col("refers_to").alias("target")), "archived")
+    responses = read.where("record_type = 'response'")
+    stored = responses.select(F.col("record_id").alias("target"), "payload_bytes", "payload_digest")
     revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    return (read.where("record_type = 'response'")
-            .unionByName(revisits.join(stored, "refers_to", "left")))
+    return (responses.unionByName(revisits.join(stored, "target", "left"))
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
