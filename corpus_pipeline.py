@@ -8,7 +8,7 @@ the rest is packed into sequences.  ``run`` does it all.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.llm.common import save
+from macrolens.llm.common import number_rows, save
 from macrolens.llm.exact_duplicates import exact_duplicates
 from macrolens.llm.near_duplicates import near_duplicates
 from macrolens.llm.packing import pack_documents
@@ -29,20 +29,32 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(tagged("text")["score"] < 0.5)
 
 
-def _without(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Documents that are not dropped; rows without ``doc_id`` stay."""
-    dropped = classes.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row of each class in ``classes (row_id, class)``: that with the smallest
+    ``doc_id``.  Rows without a class stay."""
+    members = save(rows.select("row_id", "doc_id").join(classes, "row_id"), "members")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    # Written, so that a class with very many rows can be split over tasks.
+    first = save(members.groupBy("class").agg(F.min(order).alias("first"))
+                 .select("class", F.col("first.row_id").alias("first")), "first")
+    dropped = members.join(first, "class").where("row_id <> first").select("row_id")
+    return rows.join(dropped, "row_id", "left_anti").drop("row_id")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    return _without(docs, exact_duplicates(docs, new_index(spark)))
+    """One row of each text, whatever its ``doc_id``."""
+    rows = number_rows(docs)
+    found = exact_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), new_index(spark))
+    return _one_of_each(rows, found.where("group_size > 1").select(
+        F.col("doc_id").alias("row_id"), F.col("keep_id").alias("class")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class that shares 80 % of five-word shingles."""
-    return _without(docs, near_duplicates(docs, size=5, percent=80))
+    """One row of each class that shares 80 % of five-word shingles."""
+    rows = number_rows(docs)
+    found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), size=5, percent=80)
+    return _one_of_each(rows, found.select(
+        F.col("doc_id").alias("row_id"), F.col("component_id").alias("class")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
