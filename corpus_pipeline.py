@@ -24,8 +24,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity tagger scores below 0.5."""
-    tagged = learn_toxicity(docs, read(spark, sf_dir, "labels"))
+    """Documents that the toxicity tagger scores below 0.5.
+
+    It learns from all documents in ``sf_dir``, also those that an earlier stage dropped.
+    """
+    tagged = learn_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return docs.where(tagged("text")["score"] < 0.5)
 
 

@@ -18,7 +18,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     The rows come in the order of a hash of their id, so the sample is the same
     on every run and spread over the table.
     """
+    # Ids come first, so that only texts of the sample travel.
     chosen = (labels.where((remainder("doc_id", folds) != held_out) & F.col(label).isin(0, 1))
+              .join(docs.select("doc_id"), "doc_id", "left_semi")
               .select("doc_id", F.col(label).alias("label")).dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
