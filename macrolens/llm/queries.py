@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrolens.llm import (bpe, exact_duplicates, fingerprints, main_text, near_duplicates, packing,
-                           quality, section_tokens, toxicity, warc)
+from macrolens.llm import (bpe, collocations, exact_duplicates, fingerprints, main_text, mixing,
+                           near_duplicates, packing, quality, search, section_tokens, toxicity,
+                           warc)
 from macrolens.session import fresh_dir
 
 
@@ -75,3 +76,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document."""
     return quality.quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of 1.5 times all words in which the sources weigh 3, 1, 2 in turn."""
+    docs = read(spark, folder, "documents")
+    weights = mixing.weigh_in_turn(docs.select("source").distinct(), [3, 1, 2])
+    return mixing.mix_sources(docs, weights)
