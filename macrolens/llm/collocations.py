@@ -38,19 +38,20 @@ CHUNK_BYTES = 16 << 20
 def _words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     """Words as places in a sorted vocabulary, counted from 1; 0 ends a piece."""
     joined = b".".join(texts).lower().translate(_CLEAN).replace(b".", b" . ") + b" ."
-    found = pa.array(joined.split(), pa.binary()).dictionary_encode()
-    names = pc.replace_substring(found.dictionary.cast(pa.string()), GAP, "\n")
+    found = pc.ascii_split_whitespace(pa.array([joined.strip()], pa.string())).values
+    found = found.dictionary_encode()
+    names = pc.replace_substring(found.dictionary, GAP, "\n")
     order = pc.sort_indices(names).to_numpy()
-    place = np.empty(len(order), np.int64)
+    place = np.empty(len(order), np.int32)
     place[order] = np.arange(1, len(order) + 1)
     place[names.index(".").as_py()] = 0
     return place[found.indices.to_numpy()], names.take(pa.array(order))
 
 
-def _windows(texts: list[bytes], max_words: int) -> tuple[pa.Array, np.ndarray]:
+def _windows(lang: str, texts: list[bytes], max_words: int) -> tuple[pa.Array, np.ndarray]:
     """Distinct windows of the texts in about sorted order, and their counts."""
     words, names = _words(texts)
-    padded = np.concatenate([words, np.zeros(max_words, np.int64)])
+    padded = np.concatenate([words, np.zeros(max_words, np.int32)])
     columns = [words]
     for k in range(1, max_words):
         columns.append(np.where(columns[-1] == 0, 0, padded[k:k + len(words)]))
@@ -61,38 +62,44 @@ def _windows(texts: list[bytes], max_words: int) -> tuple[pa.Array, np.ndarray]:
     key, left = np.zeros(len(columns[0]), np.uint64), 64
     for k, column in enumerate(columns):
         if left < bits:
-            rest = sum(c.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * i)
-                       for i, c in enumerate(columns[k:]))
-            key = (key << np.uint64(left)) | (rest >> np.uint64(64 - left)) if left else key
+            if left:
+                rest = np.zeros(len(key), np.uint64)
+                for i, c in enumerate(columns[k:]):
+                    rest += c.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * i)
+                key = (key << np.uint64(left)) | (rest >> np.uint64(64 - left))
             break
         key = (key << np.uint64(bits)) | column.astype(np.uint64)
         left -= bits
     order = np.argsort(key)
-    columns = [c[order] for c in columns]
-    new = np.ones(len(order), bool)
-    if len(order):
-        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for k, column in enumerate(columns):
+        columns[k] = column = column[order]
+        new[1:] |= column[1:] != column[:-1]
     starts = np.flatnonzero(new)
     parts = [names.take(pa.array(c[starts] - 1, mask=c[starts] == 0)) for c in columns]
-    return (pc.binary_join_element_wise(*parts, GAP, null_handling="skip"),
+    return (pc.binary_join_element_wise(pa.scalar(lang), *parts, GAP, null_handling="skip"),
             np.diff(np.append(starts, len(order))))
 
 
-_WINDOWS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+_COUNTS = pa.schema([("phrase", pa.string()), ("n", pa.int64())])
 
 
 def count_windows(docs: DataFrame, max_words: int) -> DataFrame:
-    """``(lang, phrase, n)`` for every window; rows of one phrase may repeat."""
+    """``(phrase, n)`` for every window, its language in front as a word of its own.
+
+    Rows of one phrase may repeat.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
         size: dict[str, int] = {}
 
-        def flush(lang: str) -> pa.RecordBatch:
-            phrases, counts = _windows(held.pop(lang), max_words)
+        def flush(lang: str) -> Iterator[pa.RecordBatch]:
+            phrases, counts = _windows(lang, held.pop(lang), max_words)
             size.pop(lang)
-            return pa.RecordBatch.from_arrays(
-                [pa.repeat(lang, len(phrases)), phrases, pa.array(counts, pa.int64())],
-                schema=_WINDOWS)
+            found = pa.RecordBatch.from_arrays([phrases, pa.array(counts, pa.int64())],
+                                               schema=_COUNTS)
+            return (found.slice(at, 1 << 16) for at in range(0, len(counts), 1 << 16))
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(),
@@ -100,37 +107,35 @@ def count_windows(docs: DataFrame, max_words: int) -> DataFrame:
                 if text:
                     held.setdefault(lang, []).append(text)
                     size[lang] = size.get(lang, 0) + len(text)
-                    if size[lang] >= CHUNK_BYTES:
-                        yield flush(lang)
-                    elif sum(size.values()) >= 4 * CHUNK_BYTES:
-                        yield flush(max(size, key=size.get))
+                    if sum(size.values()) >= CHUNK_BYTES:
+                        yield from flush(max(size, key=size.get))
         for lang in list(held):
-            yield flush(lang)
+            yield from flush(lang)
 
-    return (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-            .mapInArrow(run, "lang string, phrase string, n long"))
+    lang = F.replace(F.coalesce("lang", F.lit("und")), F.lit("\n"), F.lit("\n1"))
+    return (docs.select(F.replace(lang, F.lit(GAP), F.lit("\n0")).alias("lang"), "text")
+            .mapInArrow(run, "phrase string, n long"))
 
 
 def count_prefixes(windows: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``(lang, phrase, a)`` for phrases of all lengths with ``a >= min_count``.
 
-    A phrase is complete if it neither starts nor ends a batch of the sorted
-    stream.  Only those at the edges are passed on whatever their count, and
-    added up.
+    The empty phrase counts all words of the language.  A phrase is complete if it
+    neither starts nor ends a batch of the sorted stream.  Only those at the edges are
+    passed on whatever their count, and added up.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.num_rows
-            if not rows:
+            if not batch.num_rows:
                 continue
             n = batch.column("n").to_numpy()
             split = pc.split_pattern(batch.column("phrase"), GAP)
             words = split.values.dictionary_encode().indices.to_numpy()
             starts = split.offsets.to_numpy()[:-1]
             length = np.diff(split.offsets.to_numpy())
-            lang = batch.column("lang").dictionary_encode().indices.to_numpy()
-            new = np.append(True, lang[1:] != lang[:-1])
-            for k in range(max_words):
+            new = np.zeros(len(n), bool)
+            new[0] = True
+            for k in range(max_words + 1):
                 has = length > k
                 word = np.where(has, words[np.minimum(starts + k, len(words) - 1)], -1)
                 new[1:] |= word[1:] != word[:-1]
@@ -139,16 +144,19 @@ def count_prefixes(windows: DataFrame, max_words: int, min_count: int) -> DataFr
                 keep = total >= min_count
                 keep[[0, -1]] = True
                 keep &= has[at]
-                chosen = pa.array(at[keep])
-                if len(chosen):
-                    parts = pc.list_slice(split.take(chosen), 0, k + 1)
+                if keep.any():
+                    parts = pc.list_slice(split.take(pa.array(at[keep])), 0, k + 1)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("lang").take(chosen), pc.binary_join(parts, GAP),
-                         pa.array(total[keep], pa.int64())], schema=_WINDOWS)
+                        [pc.binary_join(parts, GAP), pa.array(total[keep], pa.int64())],
+                        schema=_COUNTS)
 
-    return (windows.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
-            .mapInArrow(run, "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count))
+    found = (windows.repartitionByRange("phrase").sortWithinPartitions("phrase")
+             .mapInArrow(run, "phrase string, n long")
+             .groupBy("phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count))
+    lang = F.substring_index("phrase", GAP, 1)
+    phrase = F.call_function("substring", F.col("phrase"), F.length(lang) + 2)
+    return found.select(F.replace(F.replace(lang, F.lit("\n0"), F.lit(GAP)), F.lit("\n1"),
+                                  F.lit("\n")).alias("lang"), phrase.alias("phrase"), "a")
 
 
 def _part(words: Column) -> Column:
@@ -207,10 +215,10 @@ def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100,
     line ends; A-Z count as a-z.  Null ``lang`` is ``und``.  Null and empty texts have
     no words, repeated rows count as often as they occur, other columns are ignored.
     """
-    windows = save(count_windows(docs, max_words), "windows")
-    totals = save(windows.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-    counts = save(count_prefixes(windows, max_words, min_count), "phrases")
-    scored = score_phrases(counts, totals, cover_percent).withColumn(
+    # The windows are not written: ranges are drawn from a first pass over the texts.
+    counts = save(count_prefixes(count_windows(docs, max_words), max_words, min_count), "phrases")
+    totals = counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
+    scored = score_phrases(counts.where("phrase <> ''"), totals, cover_percent).withColumn(
         "phrase", F.replace(F.replace("phrase", F.lit(GAP), F.lit(" ")), F.lit("\n"), F.lit(GAP)))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)

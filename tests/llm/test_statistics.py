@@ -23,7 +23,7 @@ def made_up(rows, seed=3, words="a b c d é the of A\0 \0 x-y 'z".split(" ")):
     for k in range(rows):
         text = "".join(rng.choice(words) + rng.choice(["  ", " ", " ", " ", ". ", "\n", "\t"])
                        for _ in range(rng.choice([0, 1, 5, 40])))
-        out.append((10 + k, text, rng.choice(["en", "fr", None, "und"]),
+        out.append((10 + k, text, rng.choice(["en", "fr", None, "und", "e\n0\0\n"]),
                     rng.choice(["s1", "s1", "s2", "é", None])))
     return [(*row, "other", 7) for row in out]
 
