@@ -10,10 +10,11 @@ their members, ties and scores are final.  The best of all segments are ranked.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +26,21 @@ _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 _CLEAN = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 # In place of a term: the list of a segment's documents with their lengths.
 DOCUMENTS = ""
+SEGMENT_BYTES = 16 << 20
 FIRST_DEPTH = 64
 
 
-def terms_of(text: str | bytes | None) -> list[bytes]:
-    """Runs of letters, digits and non-ASCII signs, A-Z in lower case."""
-    data = text.encode("utf-8") if isinstance(text, str) else text or b""
-    return data.translate(_CLEAN).lower().split()
+def _clean(text: bytes | None) -> bytes:
+    """Terms are runs of letters, digits and non-ASCII signs, A-Z in lower case."""
+    return (text or b"").translate(_CLEAN).lower()
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``SEGMENT_BYTES``."""
+    size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+    part = np.cumsum(size) // SEGMENT_BYTES
+    edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)]
+    return (batch.slice(a, b - a) for a, b in pairwise(edges) if b > a)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -46,17 +55,24 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for segment, batch in zip(count(first), batches):
-            terms = [terms_of(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            lengths = np.array([len(t) for t in terms], np.int64)
+        for segment, batch in zip(count(first), chain.from_iterable(map(_parts, batches))):
+            # Every document ends with a sign that no term holds.
+            texts = b"".join(_clean(t) + b" . " for t in
+                             batch.column("text").cast(pa.binary()).to_pylist())
+            found = pc.ascii_split_whitespace(pa.array([texts.strip()], pa.string()))
+            coded = found.values.dictionary_encode()
+            term = coded.indices.to_numpy()
+            bounds = term == coded.dictionary.index(".").as_py()
+            place = np.cumsum(bounds)[~bounds]
+            lengths = np.bincount(place, minlength=batch.num_rows)
             full = lengths > 0
             if not full.any():
                 continue
-            coded = pa.array([t for ts in terms for t in ts], pa.binary()).dictionary_encode()
-            key = coded.indices.to_numpy().astype(np.int64) << 32
-            key |= np.repeat(np.arange(full.sum()), lengths[full])
+            key = term[~bounds].astype(np.int64) << 32
+            key |= (np.cumsum(full) - 1)[place]
             pairs, counts = np.unique(key, return_counts=True)
-            starts = np.searchsorted(pairs >> 32, np.arange(len(coded.dictionary) + 1))
+            held, starts = np.unique(pairs >> 32, return_index=True)
+            starts = np.append(starts, len(pairs))
 
             def lists(values, own):
                 flat = pa.concat_arrays([own, pa.array(values, pa.int64())])
@@ -64,7 +80,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 return pa.ListArray.from_arrays(pa.array(ends), flat)
 
             ids = batch.column("doc_id").cast(pa.int64()).filter(pa.array(full))
-            names = pa.concat_arrays([pa.array([DOCUMENTS]), coded.dictionary.cast(pa.string())])
+            names = pa.concat_arrays([pa.array([DOCUMENTS]), coded.dictionary.take(pa.array(held))])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(names), segment)), names,
                  lists(pairs & 0xFFFFFFFF, ids), lists(counts, pa.array(lengths[full]))],
@@ -80,9 +96,9 @@ def query_terms(items: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            rows = [(item, term) for item, text in zip(batch.column("item_id").to_pylist(),
-                                                       batch.column("text").to_pylist())
-                    for term in set(terms_of(text))]
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            rows = [(item, term) for item, text in zip(batch.column("item_id").to_pylist(), texts)
+                    for term in set(_clean(text).split())]
             if rows:
                 ids, terms = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

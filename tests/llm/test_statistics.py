@@ -129,6 +129,7 @@ def test_search_of_empty_tables(spark):
     assert rank_documents(none, items).count() == 0
     assert rank_documents(docs, items.limit(0)).count() == 0
     assert build_index(none).count() == 0
+    assert build_index(docs.where("doc_id = 2")).count() == 0
 
 
 # --- mixes --------------------------------------------------------------------
