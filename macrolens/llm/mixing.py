@@ -135,20 +135,22 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, repeats
     picked = F.col("odds").isNotNull() & (
         F.col("full_band").isNull() | (F.col("band") < F.col("full_band"))
         | F.coalesce((F.col("band") == F.col("full_band")) & (place <= F.col("last")), F.lit(False)))
-    chosen = save(ranked.join(full.drop("left").join(last, "number", "left"), "number", "left")
+    # Written, so that a source with very many documents can be split over tasks.
+    ends = save(full.drop("left").join(last, "number", "left"), "ends")
+    chosen = save(ranked.join(ends, "number", "left")
                   .withColumn("picked", picked)
                   .select("doc_id", "row_id", "number", "size", "source_size", "target", "odds",
                           "picked", (F.col("whole") + picked.cast("long")).alias("taken_copies")),
                   "chosen")
 
     # One more document, if it brings the source nearer to its target.
-    gap = chosen.groupBy("number").agg(
-        (F.max("target") - F.sum(F.col("taken_copies") * F.col("size"))).alias("gap"))
+    gap = save(chosen.groupBy("number").agg(
+        (F.max("target") - F.sum(F.col("taken_copies") * F.col("size"))).alias("gap")), "gaps")
     off = F.abs(F.col("gap") - F.col("size"))
-    extra = (chosen.where("odds is not null and not picked").join(gap, "number")
-             .where(off < F.col("gap")).groupBy("number")
-             .agg(F.min(F.struct(off, "odds", "doc_id", "row_id")).alias("extra"))
-             .select("number", F.col("extra.row_id").alias("extra")))
+    extra = save(chosen.where("odds is not null and not picked").join(gap, "number")
+                 .where(off < F.col("gap")).groupBy("number")
+                 .agg(F.min(F.struct(off, "odds", "doc_id", "row_id")).alias("extra"))
+                 .select("number", F.col("extra.row_id").alias("extra")), "extra")
     copies = F.col("taken_copies") + F.coalesce(F.col("row_id") == F.col("extra"),
                                                 F.lit(False)).cast("long")
     return chosen.join(extra, "number", "left").select(
