@@ -9,7 +9,8 @@ from macrolens.llm.common import save
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("head").alias("low"))
+    """Written, so that a node with very many neighbours can be split over tasks."""
+    return save(edges.groupBy("node").agg(F.min("head").alias("low")), "lowest")
 
 
 def large_star(edges: DataFrame) -> DataFrame:

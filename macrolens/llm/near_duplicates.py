@@ -6,9 +6,11 @@
 2. Texts with equal sets count as one.  Texts that share a band key are chained
    to the smallest of them, so a bucket costs as many rows as it has members.
    The components of those chains are clusters that no link can leave.
-3. Inside each cluster the full sets are compared.  A large cluster is cut into
-   blocks and every pair of blocks is one task of bounded size, which returns a
-   spanning forest of the links it found, never all pairs.
+3. Inside each cluster the full sets are compared, which returns a spanning forest
+   of the links found, never all pairs.  A large cluster is cut into blocks of
+   bounded size.  Each block first meets a few representatives of the cluster, which
+   connects nearly all members of a group of near copies.  Only what stays outside
+   the largest class is then compared with every block.
 4. The components of the confirmed links are the classes.
 """
 
@@ -16,19 +18,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolens.llm.common import WordHashes, map_rows, runs_by_key, save, texts_of
+from macrolens.llm.common import WordHashes, map_rows, runs_by_key, save
 from macrolens.llm.components import connected_components
 
-ROWS_PER_BAND = 6
+ROWS_PER_BAND = 5
 MISS_PROBABILITY = 1e-6
 BLOCK_SHINGLES = 1 << 18
+REPRESENTATIVES = 16
 _SEED = np.random.default_rng(20_011)
 _MIX = _SEED.integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -40,13 +45,8 @@ def bands_for(percent: int, rows: int = ROWS_PER_BAND,
     return math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** rows))
 
 
-def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's shingles of ``size`` words.
-
-    Words are runs without ASCII white space, A-Z in lower case.  A text with
-    fewer words is one shingle; one without words has none.
-    """
-    words = hashes.of(text.encode("utf-8", "surrogatepass").lower().split())
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Sorted distinct hashes of the runs of ``size`` words, given by their hashes."""
     count = min(size, len(words))
     if not count:
         return words
@@ -55,7 +55,33 @@ def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
     for k in range(count):
         mixed += words[k:k + span] * _MIX[k]
     mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    new = np.ones(span, bool)
+    np.not_equal(mixed[1:], mixed[:-1], out=new[1:])
+    return mixed[new]
+
+
+def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the text's shingles of ``size`` words.
+
+    Words are runs without ASCII white space, A-Z in lower case.  A text with
+    fewer words is one shingle; one without words has none.
+    """
+    return _shingles(hashes.of(text.encode("utf-8", "surrogatepass").lower().split()), size)
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """``shingle_set`` of every text.  Each different word is hashed once."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded = split.values.dictionary_encode()
+    names = coded.dictionary.cast(pa.binary()).to_pylist()
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
+    codes = coded.indices.to_numpy()
+    # White space at either end of a text leaves an empty word there.
+    full = np.fromiter(map(bool, names), bool, len(names))[codes]
+    ends = np.append(0, np.cumsum(full))[split.offsets.to_numpy()]
+    words = hashed[codes[full]]
+    return (_shingles(words[a:b], size) for a, b in pairwise(ends))
 
 
 class MinHasher:
@@ -94,13 +120,12 @@ def sketch(docs: DataFrame, size: int, percent: int) -> DataFrame:
     bands = bands_for(percent)
 
     def make():
-        hashes, hasher = WordHashes(), MinHasher(bands)
+        hasher = MinHasher(bands)
 
         def work(batch):
             ids = batch.column("doc_id").to_pylist()
             sizes, keys, found = [], [], []
-            for doc, text in zip(ids, texts_of(batch)):
-                shingles = shingle_set(text, size, hashes)
+            for doc, shingles in zip(ids, shingle_sets(batch.column("text"), size)):
                 sizes.append(len(shingles))
                 content = shingles.tobytes() if len(shingles) else b"no words %d" % (doc or 0)
                 keys.append(xxhash.xxh3_128_digest(content))
@@ -160,28 +185,18 @@ def _clusters(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
              .join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
              .select(F.col("doc_id").alias("node"), "n_shingles", "bands"))
     keys = save(alone.select("node", F.explode("bands").alias("key")), "bands")
-    shared = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("top"))
-    edges = (keys.join(shared.where("head < top").drop("top"), "key")
-             .select("node", "head"))
+    # Written, so that a key of very many texts can be split over tasks.
+    shared = save(keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("top"))
+                  .where("head < top").drop("top"), "buckets")
+    edges = keys.join(shared, "key").select("node", "head")
     return groups, connected_components(edges)
 
 
-def _verify(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, size: int,
-            percent: int) -> DataFrame:
-    members = clusters.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles")
-                            .dropDuplicates(["node"]), "node")
-    blocks = (members.groupBy("component")
-              .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    placed = (members.drop("n_shingles").join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
-    # A block meets every other block once; a cluster of one block meets itself.
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1),
-                      lambda i: (i != F.col("block")) | (F.col("blocks") == 1))
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
-    pairs = (texts.join(placed, "node")
-             .select("node", "text", "component", "block", F.explode(others).alias("other"))
-             .select("node", "text", "component", F.least("block", "other").alias("first"),
-                     F.greatest("block", "other").alias("second")))
+def _compare(texts: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(node, head)`` among the texts of each task.
+
+    ``tasks (node, component, first, second)`` names tasks by their last three columns.
+    """
     keys = ["component", "first", "second"]
     out = pa.schema([("node", pa.int64()), ("head", pa.int64())])
 
@@ -197,10 +212,62 @@ def _verify(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, size: int
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in zip(*links)], schema=out)
 
-    return (pairs.repartition(*keys).sortWithinPartitions(*keys)
+    return (texts.join(tasks.hint("merge"), "node").repartition(*keys).sortWithinPartitions(*keys)
             .mapInArrow(compare, "node long, head long"))
 
 
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """Cut each component's members into blocks, numbered in ``name``."""
+    sizes = save(members.groupBy("component").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias(f"{name}s"),
+        F.count("*").alias("members")), "blocks")
+    return (members.join(sizes, "component")
+            .withColumn(name, F.pmod(F.xxhash64("node"), f"{name}s").cast("int")))
+
+
+def _numbers(count: str) -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _verify(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, size: int,
+            percent: int) -> DataFrame:
+    """Spanning links of all pairs in a cluster that are similar enough."""
+    members = clusters.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles")
+                            .dropDuplicates(["node"]), "node")
+    placed = save(_blocks(members, "block"), "members")
+    # Texts travel once, and only those of clusters are kept.  Merged at every size, so
+    # that the shuffle grows with the input.
+    texts = save(docs.select(F.col("doc_id").alias("node"), "text")
+                 .join(placed.select("node").hint("merge"), "node"), "texts")
+    task = ["node", "component", "first", "second"]
+    chosen = F.pmod(F.xxhash64("node", F.lit(1)), "members") < REPRESENTATIVES
+    # Each block alone, with the representatives of its cluster.
+    own = placed.select("node", "component", F.col("block").alias("first"), F.lit(-1).alias("second"))
+    guests = (placed.where((F.col("blocks") > 1) & chosen)
+              .select("node", "component", "block", _numbers("blocks").alias("first"))
+              .where("first <> block").select("node", "component", "first", F.lit(-1).alias("second")))
+    links = save(_compare(texts, own.union(guests), size, percent), "links")
+    large = placed.where("blocks > 1").drop("members")
+    if large.isEmpty():
+        return links
+
+    # Members of the largest class are connected, so only the others are still sought.
+    found = connected_components(links).select("node", F.col("component").alias("class"))
+    classes = save(large.join(found, "node", "left")
+                   .withColumn("class", F.coalesce("class", "node")), "classes")
+    largest = save(classes.groupBy("component", "class").count().groupBy("component")
+                   .agg(F.max_by("class", F.struct("count", "class")).alias("largest")), "largest")
+    others = classes.join(largest, "component").where("class <> largest")
+    others = save(_blocks(others.select("node", "component", "n_shingles", "blocks"), "other"),
+                  "others")
+    counts = save(others.select("component", "others").distinct(), "counts")
+    hosts = large.join(counts, "component").select(
+        "node", "component", F.col("block").alias("first"), _numbers("others").alias("second"))
+    seekers = others.select("node", "component", _numbers("blocks").alias("first"),
+                            F.col("other").alias("second"))
+    return links.union(_compare(texts, hosts.union(seekers).distinct().select(task), size, percent))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 

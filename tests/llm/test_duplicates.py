@@ -71,6 +71,7 @@ def test_digest_index_remembers_earlier_batches(spark):
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     # Small blocks, so that the large group is compared across blocks.
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 400)
+    monkeypatch.setattr(near_duplicates, "REPRESENTATIVES", 1)
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefg", k=5))
     base = [word() for _ in range(60)]
