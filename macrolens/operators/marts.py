@@ -138,33 +138,47 @@ def project_rollup(projects: DataFrame) -> DataFrame:
     Partial aggregation runs before the shuffle, so a country with a third
     of all projects still sends one row per task.
     """
+    return finish_rollup(project_parts(projects))
+
+
+def project_parts(projects: DataFrame) -> DataFrame:
+    """Partial sums of the rollup, which can be added up over any split of the projects."""
     kept = projects.where(four_characters("approval_year"))
     # Sums of doubles depend on the order of the rows.  Costs are summed as exact
     # decimals; only what no decimal holds is added as a double.
     exact = F.col("total_cost_usd").try_cast("decimal(28,6)")
-    rest = F.sum(F.when(exact.isNull(), F.col("total_cost_usd")))
-    total = F.sum(exact).cast("double")
-    total = F.when(rest.isNull(), total).otherwise(rest + F.coalesce(total, F.lit(0.0)))
     return (kept.groupBy(normalize_key("country_code").alias("country_code"),
                          normalize_key("approval_year").alias("approval_year"))
-            .agg(F.count("project_id").alias("total_projects_bid"),
-                 total.alias("total_investment_bid"),
-                 (total / F.nullif(F.count("total_cost_usd"), F.lit(0))).alias("avg_project_cost_bid"),
-                 F.count_if(F.col("status") == ACTIVE_STATUS).alias("active_projects")))
+            .agg(F.count("project_id").alias("projects"), F.sum(exact).alias("exact"),
+                 F.sum(F.when(exact.isNull(), F.col("total_cost_usd"))).alias("rest"),
+                 F.count("total_cost_usd").alias("costs"),
+                 F.count_if(F.col("status") == ACTIVE_STATUS).alias("active")))
+
+
+def finish_rollup(parts: DataFrame) -> DataFrame:
+    """The rollup from its partial sums."""
+    total = F.col("exact").cast("double")
+    total = F.when(F.col("rest").isNull(), total).otherwise(F.col("rest") + F.coalesce(total, F.lit(0.0)))
+    return parts.select(
+        "country_code", "approval_year", F.col("projects").alias("total_projects_bid"),
+        total.alias("total_investment_bid"),
+        (total / F.nullif("costs", F.lit(0))).alias("avg_project_cost_bid"),
+        F.col("active").alias("active_projects"))
 
 
 def build_country_risk(rollup: DataFrame, fact: DataFrame, dim: DataFrame,
-                       broadcast: bool | None = None) -> DataFrame:
+                       broadcast: bool | None = None, carry: list[str] = ()) -> DataFrame:
     """Mapped fact rows with that year's project totals and the risk index.
 
     Inner join to the dimension drops unmapped countries; a left join on
     (country, year = approval year) adds the totals (NULL without projects).
     Repeated fact rows stay repeated.  ``broadcast`` says whether the
-    dimension may be shipped to every executor (None: count it).
+    dimension may be shipped to every executor (None: count it).  Columns of the
+    fact named in ``carry`` are passed through at the end.
     """
     financials = fact.select(normalize_key("country_code").alias("country_code"),
                              normalize_key("year").alias("year"),
-                             "unemployment_rate", "cpi_value")
+                             "unemployment_rate", "cpi_value", *carry)
     countries = dim.select(normalize_key("country_code").alias("country_code"),
                            "country_name")
     totals = rollup.withColumnRenamed("approval_year", "year")
@@ -178,4 +192,4 @@ def build_country_risk(rollup: DataFrame, fact: DataFrame, dim: DataFrame,
         "country_name", "country_code", "year", "unemployment_rate", "cpi_value",
         "total_projects_bid", "total_investment_bid", "avg_project_cost_bid",
         "active_projects",
-        risk_index("unemployment_rate", "cpi_value").alias("simple_risk_index"))
+        risk_index("unemployment_rate", "cpi_value").alias("simple_risk_index"), *carry)

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrolens.session import fresh_dir
+
 POINTER = "pointers"
 POINTER_SCHEMA = "number bigint, release string"
 
@@ -32,6 +34,13 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def write_scratch(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder that the cluster shares, and read it back."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_release_id() -> str:
     return uuid.uuid4().hex
 
