@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrolens.operators import indicators, projects, quality, trends
+from macrolens.operators import country_series, indicators, projects, quality, trends
 from macrolens.operators import staging
 from macrolens.plans.context import DEFAULT_AS_OF, Models
 
@@ -181,6 +181,28 @@ def country_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return projects.country_year_panel(m.indicator_keys, m.dim, m.stg_unemployment, m.stg_cpi, m.rollup)
 
 
+def country_risk_without_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The risk index of every year, with missing indicators estimated between known ones."""
+    return country_series.fill_gaps(country_year_panel(spark, source_dir))
+
+
+def investment_against_volatility(spark: SparkSession, source_dir: str, years: int = 10) -> DataFrame:
+    """Approved investment beside the volatility of the indicators up to that year."""
+    return country_series.investment_against_volatility(country_year_panel(spark, source_dir), years)
+
+
+def cost_waiting_in_high_inflation(spark: SparkSession, source_dir: str,
+                                   threshold: float = 10.0) -> DataFrame:
+    """Project cost approved but unsigned during each run of high-inflation years."""
+    return country_series.cost_waiting_in_high_inflation(
+        Models(spark, source_dir).stg_projects, country_year_panel(spark, source_dir), threshold)
+
+
+def cpi_series_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years in which a country's price index leaves its trend."""
+    return country_series.series_breaks(Models(spark, source_dir).stg_cpi)
+
+
 def investment_indicator_lags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Investment against unemployment and inflation, zero to five years later."""
     m = Models(spark, source_dir)

@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
 }
+# A JSON object that repeats a field name is valid; its last value counts.
+REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
+DEFAULT_CONF[REPEATED_FIELDS] = "true"
 
 
 def build_session(master: str | None = None, app_name: str = "macrolens",

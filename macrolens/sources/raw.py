@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from macrolens.session import REPEATED_FIELDS
+
 LOAD_TIME = "_airbyte_extracted_at"
 
 # The fifteen business columns of a landed project record, in order.
@@ -56,6 +58,8 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_raw(spark: SparkSession, source_dir: str, name: str,
              fmt: str = "parquet") -> DataFrame:
     """Scan one raw table with its declared schema."""
+    if name == "project_documents":
+        spark.conf.set(REPEATED_FIELDS, "true")
     return (spark.read.schema(RAW_SCHEMAS[name]).format(fmt)
             .load(table_path(source_dir, name, fmt)))
 
