@@ -1,4 +1,4 @@
-"""Earlier rows within a key, without sorting a whole key in one task.
+"""Earlier rows within a key and row numbers, without sorting everything in one task.
 
 The rows are range-partitioned by key and order, so a key with many rows covers
 several parts.  Every part finds earlier rows on its own; what precedes it comes from
@@ -43,3 +43,23 @@ def last_before(df: DataFrame, key: list[str], order: list[str], columns: list[s
     joined = rows.join(carried, same, "left")
     return joined.select(*[rows[c] for c in df.columns], *[
         F.coalesce(rows[prefix + c], carried[f"_edge_{c}"]).alias(prefix + c) for c in columns])
+
+
+def numbered(df: DataFrame, order: list[str], after: int = 0, column: str = "position",
+             parts: int | None = None) -> DataFrame:
+    """Number all rows from ``after + 1`` without gaps, in ascending ``order``, NULL first.
+
+    Rows equal in ``order`` are numbered in any order and may be spread over parts.
+    """
+    spread = [*order, "_tie"]
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = tied.repartitionByRange(parts, *spread) if parts else tied.repartitionByRange(*spread)
+    # Within a task the id counts up by one, from a start that depends on the task.
+    rows = write_scratch(ranged.sortWithinPartitions(*spread).drop("_tie").withColumns({
+        _PART: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}), "numbered")
+    ahead = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(_PART).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
+              .select(_PART, "_first", F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_ahead")))
+    return (rows.join(F.broadcast(starts), _PART)  # one row per task
+            .select((F.col("_id") - F.col("_first") + F.col("_ahead") + after + 1).alias(column),
+                    *df.columns))

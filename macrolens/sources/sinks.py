@@ -120,10 +120,14 @@ def merge_published(spark: SparkSession, root: str, table: str,
     return merged
 
 
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows to their own folder, replacing any
     earlier attempt of the same batch, so a replayed batch never duplicates."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id:012d}")
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:

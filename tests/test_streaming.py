@@ -4,6 +4,7 @@ The landing folders are built by the tests: a raw table split into files that
 arrive in two rounds, rows shuffled so one document's versions straddle files.
 """
 
+import datetime as dt
 import os
 import random
 
@@ -13,11 +14,11 @@ import pytest
 from macrolens.operators import documents as docs
 from macrolens.operators.countries import stg_country_mapping
 from macrolens.operators.marts import project_rollup
-from macrolens.operators.staging import stage_projects
+from macrolens.operators.staging import stage_cpi, stage_projects, stage_unemployment
 from macrolens.sources import sinks
 from macrolens.sources.csv_lines import land_all_feeds
 from macrolens.sources.raw import read_raw
-from macrolens.streaming import landing, rollup, upsert
+from macrolens.streaming import change_feed, counterparts, landing, rollup, upsert
 from macrolens.streaming.common import run_to_completion
 
 
@@ -113,3 +114,100 @@ def test_landing_batch_replay_does_not_duplicate(spark, sf001, scratch):
     land(lines, 7)
     got = landing.read_landed_feeds(spark, f"{scratch}/out")
     assert got.count() == land_all_feeds(lines)[0].count()
+
+
+def _split_syncs(src, dest, parts):
+    """Shuffled files that arrive sync by sync, ``parts`` for each."""
+    table = pq.read_table(src)
+    days = [t.date() for t in table["_airbyte_extracted_at"].to_pylist()]
+    paths = []
+    for day in sorted(set(days)):
+        rows = [i for i, d in enumerate(days) if d == day]
+        random.Random(5).shuffle(rows)
+        os.makedirs(f"{dest}/{day}", exist_ok=True)
+        for part in range(min(parts, len(rows))):
+            paths.append(f"{dest}/{day}/{day}-{part}.parquet")
+            pq.write_table(table.take(rows[part::parts]), paths[-1])
+    return paths
+
+
+def _numbered_by_hand(spark, source):
+    rows = [tuple(r) for r in read_raw(spark, source, "project_documents").select(
+        *change_feed.ORDER).collect()]
+    rows.sort(key=lambda r: (*r[:4], r[4] is not None, r[4] or ""))
+    return [(i, *r) for i, r in enumerate(rows, 1)]
+
+
+def test_changes_are_numbered_alike_across_batches_and_restarts(spark, sf001, folders):
+    scratch, staging_dir, landing_dir = folders
+    files = _split_syncs(f"{sf001}/project_documents.parquet", staging_dir, 2)
+    out, seen = f"{scratch}/out", {}
+    # The first run ends in the middle of the first sync, the last one has no new file.
+    for batch in (files[:1], files[1:3], files[3:], []):
+        _arrive(batch, landing_dir)
+        run_to_completion(change_feed.start_change_feed(
+            spark, landing_dir, out, f"{scratch}/ckpt", max_files_per_trigger=1))
+        stored = {r["position"]: tuple(r) for r in change_feed.read_changes(
+            spark, out, include_open=False).select("position", *change_feed.ORDER).collect()}
+        assert seen.items() <= stored.items()  # nothing is renumbered
+        seen = stored
+    assert 0 < len(seen)
+    got = change_feed.read_changes(spark, out).select("position", *change_feed.ORDER)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == _numbered_by_hand(spark, sf001)
+
+
+def test_numbered_batch_replay_repeats_its_numbers(spark, sf001, scratch):
+    changes = read_raw(spark, sf001, "project_documents")
+    early = changes.where("_airbyte_extracted_at < timestamp_ntz'2026-03-09 00:00:00'")
+    number = change_feed.number_batch_into(f"{scratch}/out")
+    number(early, 0)
+    for _ in range(2):
+        number(changes.exceptAll(early), 1)
+    number(changes.limit(0), 2)
+    got = change_feed.read_changes(spark, f"{scratch}/out").select("position", *change_feed.ORDER)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == _numbered_by_hand(spark, sf001)
+
+
+def _alerts_by_hand(spark, source):
+    first, newest = {}, dt.datetime.min
+    mapping = stg_country_mapping(read_raw(spark, source, "country_crosswalk"))
+    for feed, stage in (("cpi_indice", stage_cpi), ("desempleo", stage_unemployment)):
+        raw = read_raw(spark, source, feed)
+        newest = max([newest, *[r[0] for r in raw.select("_airbyte_extracted_at").collect()]])
+        for code, year, at in stage(raw, mapping, strict=False).select(
+                "country_code", "year", "loaded_at").collect():
+            if code is not None:
+                times = first.setdefault((code.strip().upper(), year.strip().upper()), {})
+                times[feed] = min(at, times.get(feed, at))
+    want = set()
+    for key, times in first.items():
+        present = min(times, key=times.get)
+        deadline = times[present] + dt.timedelta(days=8)
+        other = [t for f, t in times.items() if f != present]
+        if (other[0] > deadline) if other else deadline <= newest:
+            want.add((*key, present, times[present], deadline))
+    return want
+
+
+def test_missing_counterparts_are_alerted_once(spark, sf001, folders):
+    scratch, staging_dir, _ = folders
+    want = _alerts_by_hand(spark, sf001)
+    assert {feed for _, _, feed, _, _ in want} == {"cpi_indice", "desempleo"}
+    places, files = {}, {}
+    for feed, parts in (("cpi_indice", 1), ("desempleo", 3)):  # one feed runs ahead
+        places[feed] = f"{scratch}/{feed}"
+        os.makedirs(places[feed])
+        files[feed] = _split_syncs(f"{sf001}/{feed}.parquet", f"{staging_dir}/{feed}", parts)
+    stored = set()
+    for start, end in ((0, 2), (2, 5), (5, 99), (99, 99)):
+        for feed, folder in places.items():
+            _arrive(files[feed][start:end], folder)
+        run_to_completion(counterparts.start_counterpart_alerts(
+            spark, places, read_raw(spark, sf001, "country_crosswalk"), f"{scratch}/out",
+            f"{scratch}/ckpt", max_files_per_trigger=1))
+        alerts = [tuple(r) for r in sinks.read_batches(spark, f"{scratch}/out/alerts").collect()]
+        assert len(alerts) == len(set(alerts)) and stored <= set(alerts) <= want
+        stored = set(alerts)
+    assert stored
+    got = [tuple(r) for r in counterparts.read_alerts(spark, f"{scratch}/out").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
