@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrolens.operators import graph, similarity
+from macrolens.operators import graph, linkage, similarity
 from macrolens.plans.context import Models
 
 
@@ -15,6 +15,11 @@ def country_identity_components(spark: SparkSession, source_dir: str) -> DataFra
         {t: m.raw(t) for t in ["proyectos_bid", "cpi_indice", "desempleo"]})
 
 
+def link_reregistered_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged projects that may repeat an earlier one under a new number."""
+    return linkage.link_projects(Models(spark, source_dir).stg_projects)
+
+
 def near_duplicate_project_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw projects in the groups of near-duplicate names they belong to."""
     raw = Models(spark, source_dir).raw("proyectos_bid")
