@@ -159,6 +159,13 @@ def test_rules_equal_a_plain_search(spark, seed, sample):
     assert sorted([r[1:] for r in found], key=str) == plain_rules(rows, columns)
 
 
+def test_rows_grouped_for_rules_hold_no_text(spark):
+    df = spark.createDataFrame([("long text " * 1000, None)], "a string, b string")
+    for others in (None, [F.lit(0).cast("long")]):
+        grouped = discovery._grouped(discovery._hashed(df), [(0, 1)], others)
+        assert {kind for _, kind in grouped.dtypes} == {"int", "bigint"}
+
+
 def test_rules_of_the_raw_tables(spark, sf001):
     found = {tuple(r) for r in maintenance.discover_source_rules(spark, sf001).collect()}
     for table in [*FEEDS, "country_crosswalk"]:
