@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrolens.operators.ordered import numbered
+from macrolens.sources.sinks import write_scratch
+
 WORD_PATTERN = r"\p{L}+"
 _HASH_BITS = 2 ** 40
 
@@ -53,12 +56,17 @@ def near_duplicate_groups(projects: DataFrame) -> DataFrame:
     common.  ``projects`` counts the rows of the group and ``first_project`` is its
     smallest project id.
     """
-    keys = name_keys(projects).distinct()
-    groups = (keys.groupBy("key").agg(F.min("project_id").alias("first_project"),
-                                      F.max("project_id").alias("_last"),
-                                      F.count("*").alias("projects"))
-              .where("first_project < _last").drop("_last"))
-    group_id = F.concat_ws("-", "key.n", "key.a", "key.b")
-    return (keys.join(groups, "key")
-            .select(group_id.alias("group_id"), "projects", "first_project", "project_id",
-                    "project_name", "country_code"))
+    # A name has many fingerprints, so they travel with a number instead of the project.
+    placed = numbered(projects.distinct(), ["project_id"])
+    keys = name_keys(placed).select("position", "key.*")
+    ids = [placed.select(F.col("position").alias(at), F.col("project_id").alias(name))
+           for at, name in (("_first", "first_project"), ("_last", "_last_project"))]
+    # Written, so that a fingerprint of very many projects can be split over tasks.
+    groups = write_scratch(
+        keys.groupBy("n", "a", "b").agg(F.min("position").alias("_first"), F.max("position").alias("_last"),
+                                        F.count("*").alias("projects"))
+        .where("_first < _last").join(ids[0], "_first").join(ids[1], "_last")
+        .where("first_project < _last_project").drop("_first", "_last", "_last_project"), "groups")
+    return (keys.join(groups, ["n", "a", "b"]).join(placed, "position")
+            .select(F.concat_ws("-", "n", "a", "b").alias("group_id"), "projects", "first_project",
+                    "project_id", "project_name", "country_code"))

@@ -67,6 +67,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(len(g) == n > 1 and min(g) == first for (_, n, first), g in groups.items())
 
 
+def test_names_are_not_repeated_for_each_fingerprint(spark):
+    # Made-up project names.
+    df = spark.createDataFrame([("P1", "agua potable", "XX"), ("P2", "agua", "XX")],
+                               "project_id string, project_name string, country_code string")
+    groups = similarity.near_duplicate_groups(df)
+    plan = groups._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    kept = [above for above, line in zip(plan, plan[1:]) if "Generate explode" in line]
+    assert kept and not any("project_name" in line or "country_code" in line for line in kept)
+    assert groups.count() == 2
+
+
 def test_long_chain_of_codes_is_one_identity(spark):
     # Code i and code i + 1 share a name: 500 codes in one chain.
     edges = spark.range(500).selectExpr(
