@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrolens.operators.ordered import last_before
+from macrolens.operators.ordered import last_before, numbered
 from macrolens.operators.similarity import WORD_PATTERN, name_keys
 from macrolens.sources.sinks import write_scratch
 
@@ -33,6 +33,7 @@ EXPECTED = {
 }
 PRIOR_PAIRS = 20
 LONG_NAME = 5
+BLOCK = ["block_x", "block_y"]
 
 
 def _levels(*conditions: Column) -> Column:
@@ -63,33 +64,47 @@ def _described(projects: DataFrame) -> DataFrame:
                  F.xxhash64(F.array_sort(words)).alias("bag")).alias("me"))
 
 
+def _short(text: str) -> Column:
+    """A number that stands for a text; NULL stays NULL."""
+    return F.when(F.col(text).isNotNull(), F.xxhash64(text))
+
+
+def _block(*values: str | Column) -> list[Column]:
+    """128 bits that stand for the values, NULL among them."""
+    columns = [F.col(v) if isinstance(v, str) else v for v in values]
+    told = [part for c in columns for part in (c.isNull(), c)]
+    return [F.xxhash64(F.lit(seed), *told).alias(name) for seed, name in enumerate(BLOCK)]
+
+
 def candidate_pairs(projects: DataFrame) -> DataFrame:
     """Pairs ``me`` and ``other`` of a project and an earlier one, each pair once.
 
     Projects without a name or number have none.  Those without an approval date come
     first, in the order of their numbers.
     """
-    keys = name_keys(_described(projects)).drop("project_name")
-    shared = write_scratch(
-        keys.groupBy("country_code", "key")
-        .agg(F.min("project_id").alias("first"), F.max("project_id").alias("last"))
-        .where("first < last").select(F.col("country_code").alias("_country"), F.col("key").alias("_key")),
-        "names")
-    same = keys["country_code"].eqNullSafe(shared["_country"]) & (keys["key"] == shared["_key"])
-    cost, any_cost = F.round("me.cost").try_cast("bigint"), F.lit(None).cast("bigint")
-    any_sector = F.lit(None).cast("string")
+    # A project has many name keys, so they travel with its place in that order only.
+    placed = numbered(_described(projects).distinct(), ["approval_date", "project_id"])
+    cost = F.round("me.cost").try_cast("bigint")
+    keys = name_keys(placed).select("position", _short("me.sector").alias("sector"), cost.alias("cost"),
+                                    *_block("country_code", "key.n", "key.a", "key.b"))
+    shared = write_scratch(keys.groupBy(*BLOCK).count().where("count > 1").select(*BLOCK), "names")
+    anything = F.lit(None).cast("bigint")
     scopes = F.array_distinct(F.array(*[
-        F.struct(s.alias("sector"), c.alias("cost"))
-        for s in (any_sector, F.col("me.sector")) for c in (any_cost, cost)]))
-    blocks = keys.join(shared, same, "left_semi").withColumn("scope", F.explode(scopes))
-    found = last_before(blocks, ["country_code", "key", "scope"], ["approval_date", "project_id"], ["me"])
-    return (found.where("last_me.project_id <> project_id")
-            .select("country_code", "me", F.col("last_me").alias("other")).distinct())
+        F.struct(*_block(*BLOCK, s, c)) for s in (anything, F.col("sector"))
+        for c in (anything, F.col("cost"))]))
+    blocks = keys.join(shared, BLOCK, "left_semi").select("position", F.inline(scopes))
+    found = (last_before(blocks, BLOCK, ["position"], ["position"]).where("last_position is not null")
+             .select("position", "last_position").distinct())
+    earlier = placed.select(F.col("position").alias("last_position"), F.col("me").alias("other"))
+    return (found.join(placed, "position").join(earlier, "last_position")
+            .where("me.project_id <> other.project_id").select("country_code", "me", "other"))
 
 
 def unrelated_levels(projects: DataFrame) -> dict[str, list[float]]:
     """Share of each level among neighbours in a random order of a country's projects."""
-    mixed = _described(projects).select("country_code", "me", F.xxhash64("project_id").alias("at"))
+    compared = F.struct("me.approval_date", _short("me.sector").alias("sector"), "me.cost")
+    mixed = _described(projects).select("country_code", compared.alias("me"),
+                                        F.xxhash64("project_id").alias("at"))
     pairs = with_agreement(last_before(mixed, ["country_code"], ["at"], ["me"])
                            .where("last_me is not null").withColumnRenamed("last_me", "other"))
     counts = pairs.agg(*[F.count_if(F.col(c) == i).alias(f"{c}{i}")

@@ -5,6 +5,7 @@ import random
 import re
 
 from macrolens.operators import linkage
+from macrolens.operators.ordered import last_before
 
 SCHEMA = ("project_id string, project_name string, country_code string, approval_date timestamp_ntz, "
           "sector string, total_cost_usd double")
@@ -63,6 +64,19 @@ def test_repeats_are_told_from_projects_that_share_a_name(spark):
     assert all(0 <= r["probability"] <= 1 for r in links)
 
 
+def test_name_keys_are_compared_without_their_projects(spark, monkeypatch):
+    compared = []
+
+    def spy(df, *args):
+        compared.append(df.dtypes)
+        return last_before(df, *args)
+
+    monkeypatch.setattr(linkage, "last_before", spy)
+    rows = [(n, "agua potable rural", "AA", None, "a long sector", 1.0) for n in ("P1", "P2")]  # made up
+    assert linkage.candidate_pairs(spark.createDataFrame(rows, SCHEMA)).count() == 1
+    assert [{kind for _, kind in types} for types in compared] == [{"bigint"}]
+
+
 def test_no_projects_give_no_links(spark):
     assert linkage.link_projects(spark.createDataFrame([], SCHEMA)).count() == 0
     one = [("P1", "agua", "AA", None, None, None), (None, "agua", "AA", None, None, None)]
