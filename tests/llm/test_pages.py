@@ -83,6 +83,23 @@ def test_copies_of_a_page_do_not_delete_its_text(spark):
                      5: ["Welcome", "twice", "Imprint"], 6: ["Welcome", "twice", "Imprint"]}
 
 
+def test_articles_that_recur_from_page_to_page_are_template(spark):
+    teaser = "<article><h2>Read next</h2><p>Ten hints</p></article>"
+    page = lambda *text: (f"<article>{''.join(f'<p>{t}</p>' for t in text)}</article>"
+                          f"<p>Outside</p>{teaser}")
+    rows = [(1, "http://h/a", page("first", "Summary")), (2, "http://h/b", page("second", "Summary")),
+            (3, "http://h/c", page("second", "Summary")), (4, "http://alone/", page("only")),
+            (5, "http://h/d", "<article>Ten hints</article>")]
+    found = {r.page_id: r.text.split("\n") for r in main_text(frame(spark, rows)).collect()}
+    assert found == {1: ["first", "Summary"], 2: ["second", "Summary"], 3: ["second", "Summary"],
+                     4: ["only", "Read next", "Ten hints"], 5: ["Ten hints"]}
+
+
+def test_many_equal_lines_are_compared():
+    lines = ["0"] * 20_000
+    assert unshared_lines(["a", *lines, "b", *lines, "c"], ["d", *lines, *lines, "e"]) == ["a", "b", "c"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(300):
