@@ -79,6 +79,37 @@ def runs_by_key(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         row = held[0] if held else None
 
 
+_STEP, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_LONG_WORD = 256
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """64-bit hash of each of many words at once, taken in steps of eight bytes."""
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[words.offset:words.offset + len(words) + 1]
+    data = np.append(np.frombuffer(data or b"", np.uint8), np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    out = np.empty(len(words), np.uint64)
+    for first in range(0, len(words), 1 << 14):  # so many stay in the processor's cache
+        block = ends[first:first + (1 << 14) + 1].astype(np.int64)
+        at, left = block[:-1], np.diff(block)
+        rows, value = np.arange(first, first + len(at)), left.astype(np.uint64) * _SPREAD
+        if left.max() > _LONG_WORD:
+            for i in rows[left > _LONG_WORD]:
+                out[i] = xxhash.xxh3_64_intdigest(data[ends[i]:ends[i + 1]])
+            rows, at, left, value = (x[left <= _LONG_WORD] for x in (rows, at, left, value))
+        while len(rows):
+            value = (value ^ (eights[at] & _FIRST_BYTES[np.minimum(left, 8)])) * _STEP
+            value ^= value >> np.uint64(32)
+            value *= _SPREAD
+            value ^= value >> np.uint64(29)
+            out[rows] = value
+            more = np.flatnonzero(left > 8)
+            rows, at, left, value = rows[more], at[more] + 8, left[more] - 8, value[more]
+    return out
+
+
 class WordHashes(dict):
     """64-bit hash of each word, remembered for up to ``limit`` words."""
 

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolens.llm.common import WordHashes, map_rows, runs_by_key, save
+from macrolens.llm.common import WordHashes, hash_words, map_rows, runs_by_key, save
 from macrolens.llm.components import connected_components
 
 ROWS_PER_BAND = 5
@@ -71,16 +71,12 @@ def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """``shingle_set`` of every text.  Each different word is hashed once."""
+    """The shingle set of every text, as ``shingle_set`` but with other hashes."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    coded = split.values.dictionary_encode()
-    names = coded.dictionary.cast(pa.binary()).to_pylist()
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
-    codes = coded.indices.to_numpy()
     # White space at either end of a text leaves an empty word there.
-    full = np.fromiter(map(bool, names), bool, len(names))[codes]
+    full = pc.binary_length(split.values).to_numpy() > 0
     ends = np.append(0, np.cumsum(full))[split.offsets.to_numpy()]
-    words = hashed[codes[full]]
+    words = hash_words(split.values)[full]
     return (_shingles(words[a:b], size) for a, b in pairwise(ends))
 
 

@@ -11,18 +11,21 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolens.llm.bpe import SPLIT, read_vocabulary
-from macrolens.llm.common import number_rows, runs_by_key, save
+from macrolens.llm.common import hash_words, number_rows, runs_by_key, save
 from macrolens.llm.near_duplicates import near_duplicates
 
 SEQUENCE_TOKENS = 2048
 DOCS_PER_SHARD = 5000
+# An empty word, or one with white space at an end.
+_UNEVEN = r"\A\z|\A[\t-\r\x1c-\x1f\x{85}\pZ]|[\t-\r\x1c-\x1f\x{85}\pZ]\z"
 
 
 def best_fit(items: list[tuple], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -108,16 +111,72 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS,
                              "end_token long"))
 
 
+class TokenCounter:
+    """Counts the tokens of texts, encoding each different word of a batch once.
+
+    A single space between two other signs always starts a piece of the split
+    pattern, so words count for themselves, with the space before them.  Texts
+    with other white space beside a space are encoded whole.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                                        special_tokens={}).encode_ordinary
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.lengths[rank] = len(token)
+
+    def apart(self, words: pa.Array, before: str = "") -> np.ndarray:
+        """Tokens of each word with ``before`` in front of it.
+
+        A line feed between two words is a token of its own, so one call encodes all.
+        """
+        between = "\n" + before
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), between)[0].as_py()
+        ids = np.array(self.encode(between + joined), np.int64)
+        ends = np.cumsum(pc.binary_length(words).to_numpy() + np.int64(len(between)))
+        return np.diff(np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right"), prepend=0) - 1
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
+        words, codes = different(split.values)
+        even = pc.invert(pc.match_substring_regex(words, _UNEVEN))
+        tokens = np.zeros(len(words), np.int64)
+        even_words = even.to_numpy(zero_copy_only=False)
+        tokens[even_words] = self.apart(words.filter(even), " ")
+        offsets = split.offsets.to_numpy()
+        counts = np.diff(np.append(0, np.cumsum(tokens[codes]))[offsets])
+        whole = np.diff(np.append(0, np.cumsum(~even_words[codes]))[offsets]) > 0
+        # The first word of a text has no space before it.
+        first = codes[offsets[:-1][~whole]]
+        counts[~whole] += self.apart(words.take(pa.array(first))) - tokens[first]
+        for i in np.flatnonzero(whole):
+            counts[i] = len(self.encode(texts[i].as_py()))
+        return counts
+
+
+def different(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different words, and for each word its place among them."""
+    codes = pa.array(hash_words(words)).dictionary_encode().indices.to_numpy()
+    one = np.zeros(codes.max(initial=-1) + 1, np.int64)
+    one[codes] = np.arange(len(codes))
+    found = words.take(pa.array(one))
+    if not pc.all(pc.equal(found.take(pa.array(codes)), words), min_count=0).as_py():
+        coded = words.dictionary_encode()  # two words share a hash
+        return coded.dictionary, coded.indices.to_numpy()
+    return found, codes
+
+
 def token_counter(spark: SparkSession, rank_file: str) -> Callable[[str], Column]:
     """A function from the name of a text column to a column of token counts."""
     ranks = spark.sparkContext.broadcast(read_vocabulary(rank_file).ranks)
 
-    @F.pandas_udf("long")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value,
-                                     special_tokens={})
+    @F.arrow_udf("long")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = TokenCounter(ranks.value)
         for texts in batches:
-            yield pd.Series([len(encoding.encode_ordinary(t or "")) for t in texts], dtype="int64")
+            yield pa.array(counter.count(texts), pa.int64())
 
     return tokens
 

@@ -8,9 +8,11 @@ import random
 import re
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from macrolens.llm import exact_duplicates, near_duplicates
+from macrolens.llm.common import hash_words
 from macrolens.llm.components import connected_components
 from macrolens.llm.fingerprints import chunk_set, containment, edit_probe, from_text
 from macrolens.llm.near_duplicates import near_duplicates as find_near_duplicates
@@ -132,3 +134,15 @@ def test_fingerprint_survives_an_insertion():
     assert containment(chunk_set(text), chunk_set(text[::-1])) < 0.05
     assert containment(chunk_set(text[:2000]), chunk_set(text)) > 0.9
     assert int(chunk_set(text)["bytes"].sum()) == len(text)
+
+
+def test_different_words_have_different_hashes():
+    rng = random.Random(8)
+    words = {"", "\0", "a\0", "x" * 256, "x" * 257, "x" * 5000, "é" * 9}
+    words |= {"".join(rng.choices("ab01", k=rng.randrange(1, 30))) for _ in range(40_000)}
+    words = sorted(words)
+    hashes = hash_words(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert hash_words(pa.array(["zz", *words]).slice(1)).tolist() == hashes
+    # A word has the same hash wherever it stands.
+    assert hash_words(pa.array(words[::-1])).tolist() == hashes[::-1]
